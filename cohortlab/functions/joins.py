@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
+    The check reads at most ``max_rows + 1`` rows, once per distinct plan in a
+    process (keyed by the plan's semantic hash).  A larger table is returned
     unchanged, so the join falls back to a shuffle (and adaptive execution may
-    still broadcast it if its runtime size turns out small).
+    still broadcast it if its runtime size turns out small).  Use it for
+    lookups read from tables; leave derived tables to adaptive execution.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df
 
 
 def left_join_all(spine: DataFrame, others: list[DataFrame], on: str | list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ These tables have a fixed size that does not grow with the event data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -140,11 +140,6 @@ class DomainFilter:
     excludes: tuple[str, ...] | None = None
 
 
-@dataclass(frozen=True)
-class CustomSetRules:
-    rules: tuple = field(default_factory=tuple)
-
-
 def concept_set_from_set(concept_set_members: DataFrame, existing_set_name: str, set_name: str,
                          set_id: str) -> DataFrame:
     """New set from every version's members of a named set, with the member rows' own names."""
@@ -317,7 +312,7 @@ def concept_feature_map(screened: DataFrame, set_members: DataFrame, custom_sets
     features = (reduce(DataFrame.unionByName, [by_concept, by_set, by_prefix, by_bundle, by_custom])
                 .groupBy("concept_id", "feature_id")
                 .agg(F.min("feature_name").alias("feature_name"), F.min("feature_source").alias("feature_source")))
-    return (concepts.join(broadcast_if_small(features), "concept_id", "left")
+    return (concepts.join(features, "concept_id", "left")
             .select("concept_id", "concept_name", "domain_id", "feature_id", "feature_name", "feature_source"))
 
 
