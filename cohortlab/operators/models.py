@@ -83,7 +83,7 @@ class ModelSpec:
 
 
 DEFAULT_PARAMS = {
-    "boosted trees": {"maxIter": 20, "maxDepth": 4, "stepSize": 0.3},
+    "boosted trees": {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3},
     "random forest": {"numTrees": 50, "maxDepth": 6},
     "logistic": {"maxIter": 50, "regParam": 0.01},
 }
@@ -240,7 +240,7 @@ class CrossValidation:
 
 
 def cross_validate(matrix: DataFrame, feature_cols: list[str], folds: DataFrame, spec: ModelSpec = ModelSpec(),
-                   label_col: str = "pasc", k: int = 5, parallelism: int = 4) -> CrossValidation:
+                   label_col: str = "pasc", k: int = 5, parallelism: int = 5) -> CrossValidation:
     """Fit one model per fold on the other folds and score the held-out fold.
 
     Every labelled person is scored exactly once.  Metrics are computed by the
