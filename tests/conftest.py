@@ -10,7 +10,8 @@ from cohortlab.session import build_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="cohortlab-tests-")
     session = build_session(master="local[*]", shuffle_partitions=8,
-                            extra={"spark.ui.showConsoleProgress": "false", "spark.checkpoint.dir": scratch})
+                            extra={"spark.ui.showConsoleProgress": "false", "spark.checkpoint.dir": scratch,
+                                   "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
