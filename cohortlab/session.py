@@ -36,21 +36,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session.
+    """Return the folder that ``spark.checkpoint.dir`` names, and have checkpoints go there.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the one set on the
-    SparkContext).  Only a local-mode session without one gets a fresh folder
-    of its own; a cluster session must name a shared folder.
+    It is the configured folder itself, not the random one that each SparkContext makes below it, so a later
+    session finds what an earlier one wrote. Only a local-mode session without the setting gets a fresh folder of
+    its own; a cluster session must name a shared folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="cohortlab-checkpoint-")
-    sc.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="cohortlab-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:
