@@ -159,19 +159,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         anchors.select("doc_id", "place", whole.alias("whole"), (~whole & F.col("kinds") & (F.col("smallest") < F.col("largest"))).alias("open"))
         .where("whole or open")
         .groupBy(F.col("doc_id").alias("key"))
-        .agg(F.collect_list(F.when(F.col("whole"), F.col("place"))).alias("places"), F.collect_list(F.when(F.col("open"), F.col("place"))).alias("open"))
-    )
+        .agg(F.collect_list(F.when(F.col("whole"), F.col("place")).otherwise(-1 - F.col("place"))).alias("marks"))
+    )  # Both joins below read this one column, so that Spark computes and keeps the anchors once.
     compared = (
-        texts.join(marks.where(F.size("open") > 0).select("key", "open"), "key")
-        .where(~F.col("loose"))
-        .select("key", "text", "open")
+        texts.join(marks, "key")
+        .where(~F.col("loose") & F.exists("marks", lambda mark: mark < 0))
+        .select("key", "text", F.transform(F.filter("marks", lambda mark: mark < 0), lambda mark: -1 - mark))
         .mapInArrow(_windows(length, period), KEYED)
     )
     compared = compared.repartition("first").withColumn("least", F.min("doc_id").over(same))
     starts = compared.where(F.col("settled") | (F.col("doc_id") > F.col("least"))).groupBy(F.col("doc_id").alias("key")).agg(F.collect_list("place").alias("starts"))
     return (
-        texts.join(marks.select("key", "places"), "key", "left")
+        texts.join(marks, "key", "left")
         .join(starts, "key", "left")
-        .select(F.when(~F.col("loose"), F.col("key")).alias("doc_id"), "text", F.when(~F.col("loose"), F.col("places")).alias("places"), F.when(~F.col("loose"), F.col("starts")).alias("starts"))
+        .select(F.when(~F.col("loose"), F.col("key")).alias("doc_id"), "text", F.when(~F.col("loose"), F.filter("marks", lambda mark: mark >= 0)).alias("places"), F.when(~F.col("loose"), F.col("starts")).alias("starts"))
         .mapInArrow(_cut(length, period), "doc_id long, n_words long, n_removed long, kept_sha256 string, text string")
     )

@@ -46,7 +46,7 @@ class Words(NamedTuple):
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd base modulo 2**64, and their inverses."""
     if base not in _tables or len(_tables[base][0]) < n:
-        size = 1 << max(12, int(n).bit_length())
+        size = max(4096, int(n) + int(n) // 4)
         series = []
         for x in (base, pow(base, -1, 1 << 64)):
             steps = np.full(size, x, np.uint64)
@@ -75,7 +75,7 @@ class Spans:
         return mixed((self._sums[end] - self._sums[start]) * self._inverse[start])
 
 
-def words_of(texts: pa.Array, codes: np.ndarray, block_bytes: int = 4 << 20) -> Iterator[Words]:
+def words_of(texts: pa.Array, codes: np.ndarray, block_bytes: int = 1 << 20) -> Iterator[Words]:
     """Hash the words of every text, in blocks of about `block_bytes`; a null text has no words."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
