@@ -160,11 +160,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         .where("whole or open")
         .groupBy(F.col("doc_id").alias("key"))
         .agg(F.collect_list(F.when(F.col("whole"), F.col("place")).otherwise(-1 - F.col("place"))).alias("marks"))
-    )  # Both joins below read this one column, so that Spark computes and keeps the anchors once.
+    )  # Both joins below read the same columns, so that Spark moves anchors and texts once.
     compared = (
         texts.join(marks, "key")
-        .where(~F.col("loose") & F.exists("marks", lambda mark: mark < 0))
-        .select("key", "text", F.transform(F.filter("marks", lambda mark: mark < 0), lambda mark: -1 - mark))
+        .select("key", "text", F.filter("marks", lambda mark: (mark < 0) & ~F.col("loose")).alias("open"))
+        .where(F.size("open") > 0)
+        .select("key", "text", F.transform("open", lambda mark: -1 - mark))
         .mapInArrow(_windows(length, period), KEYED)
     )
     compared = compared.repartition("first").withColumn("least", F.min("doc_id").over(same))
