@@ -51,12 +51,12 @@ def _keyed(words: Words, ids: np.ndarray, at: np.ndarray, first: np.ndarray, sec
     settled = _settled(first, second, doc)
     spread = mixed(doc.astype(np.uint64) * np.uint64(BASES[1]) + place.astype(np.uint64))
     return pa.record_batch(
-        [np.where(settled, spread, first).view(np.int64), np.where(settled, 0, second).view(np.int64), doc, place.astype(np.int32), settled],
+        [np.where(settled, spread, first).view(np.int64), np.where(settled, 0, second).astype(np.uint32).view(np.int32), doc, place.astype(np.int32), settled],
         ["first", "second", "doc_id", "place", "settled"],
     )
 
 
-KEYED = "first long, second long, doc_id long, place int, settled boolean"
+KEYED = "first long, second int, doc_id long, place int, settled boolean"
 
 
 def _anchors(length: int, period: int):
