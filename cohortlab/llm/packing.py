@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose ids a task remembers; when full, it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def _tokenised(path: str, capacity: int, end_id: int):
@@ -36,7 +36,9 @@ def _tokenised(path: str, capacity: int, end_id: int):
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = (text.as_py() or "").encode().split()
+                plain = (text.as_py() or "").encode()
+                # The tokenizer ignores case, except in its special tokens.
+                words = (plain if b"<|" in plain else plain.lower()).split()
                 if len(known) > REMEMBERED_WORDS:
                     known = {}
                 new = [word for word in set(words) if word not in known]
