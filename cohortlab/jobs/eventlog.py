@@ -58,3 +58,9 @@ def note_events_log(note: DataFrame, note_nlp: DataFrame, concept: DataFrame) ->
     """Note-extracted concepts as named, de-duplicated events."""
     return V.name_events(V.events_from_notes(note, note_nlp).distinct(), concept).where(
         F.col("person_id").isNotNull())
+
+
+def events_from_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events for the concepts that clinical notes affirm, named from the vocabulary."""
+    tables = CohortPipeline(spark, data_dir)
+    return V.name_events(V.events_from_notes(tables["note"], tables["note_nlp"]).distinct(), tables["concept"])

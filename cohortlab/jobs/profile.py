@@ -33,6 +33,12 @@ def person_site_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.site_onehot(CohortPipeline(spark, data_dir)["person"])
 
 
+def person_location_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer postal code of each person's place, 0 where it is unknown."""
+    tables = CohortPipeline(spark, data_dir)
+    return P.location_zip(tables["person"], tables["location"])
+
+
 def person_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort person visit counts, lengths and recency."""
     return CohortPipeline(spark, data_dir).visits

@@ -86,10 +86,11 @@ def events_from_notes(note: DataFrame, note_nlp: DataFrame) -> DataFrame:
     """Concepts extracted from notes as events dated by their note.
 
     Each extracted concept (``note_nlp``) is joined to its note on ``note_id``
-    and takes the note's person and date; duration and value are null.
+    and takes the note's person and date; duration and value are null. Terms
+    that the note denies (``term_exists`` is false) are no events.
     """
-    notes = note.select("note_id", "person_id", F.col("note_date").cast("date").alias("date"))
-    nlp = note_nlp.select("note_id", F.col("note_nlp_concept_id").cast("bigint").alias("concept_id"))
+    notes = note.select("note_id", "person_id", F.col("note_date").cast("date").alias("date")).distinct()
+    nlp = note_nlp.where(F.coalesce("term_exists", F.lit(True))).select("note_id", F.col("note_nlp_concept_id").cast("bigint").alias("concept_id"))
     return (nlp.join(notes, "note_id", "inner")
             .select("person_id", "concept_id", "date", F.lit(None).cast("int").alias("duration"),
                     F.lit(None).cast("double").alias("value")))

@@ -247,9 +247,14 @@ def cross_validate(matrix: DataFrame, feature_cols: list[str], folds: DataFrame,
     caller on the pooled predictions, not averaged over folds.
     """
     data = matrix.join(folds.select("person_id", "fold"), "person_id", "inner")
-    jobs = [(lambda f=f: fit_classifier(data.where(F.col("fold") != f), feature_cols, label_col, spec))
-            for f in range(k)]
-    models = fit_many(jobs, parallelism)
+    # All folds read one cached table of assembled rows instead of the wide matrix.
+    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
+    rows, weight_col = _with_weights(data.where(F.col(label_col).isNotNull()), spec, label_col)
+    rows = rows.withColumn(label_col, F.col(label_col).cast("double"))
+    rows = assembler.transform(rows).select("fold", label_col, "features", *([weight_col] if weight_col else [])).persist()
+    jobs = [(lambda f=f: _estimator(spec, label_col, weight_col).fit(rows.where(F.col("fold") != f))) for f in range(k)]
+    models = [PipelineModel(stages=[assembler, m]) for m in fit_many(jobs, parallelism)]
+    rows.unpersist()
     parts = [score(m, data.where(F.col("fold") == f), keys=("person_id", "fold", label_col), out="oof_score")
              .drop("prediction") for f, m in enumerate(models)]
     oof = parts[0]

@@ -36,10 +36,9 @@ def location_zip(person: DataFrame, location: DataFrame) -> DataFrame:
     """Integer postal code per person from a de-duplicated location table, 0 when unknown.
 
     A location id listed more than once keeps its smallest valid code; a code
-    that is not an integer (``try_cast``) counts as unknown.
+    whose whole text is not an integer counts as unknown.
     """
-    codes = (location.select("location_id", F.expr("try_cast(regexp_extract(zip, '^\\\\s*(\\\\d+)', 1) as int)")
-                             .alias("zip_id"))
+    codes = (location.select("location_id", F.trim("zip").try_cast("int").alias("zip_id"))
              .groupBy("location_id").agg(F.min("zip_id").alias("zip_id")))
     return (person.select("person_id", "location_id").join(codes, "location_id", "left")
             .select("person_id", F.coalesce("zip_id", F.lit(0)).alias("zip_id")))

@@ -133,11 +133,12 @@ def selected_columns(selection: DataFrame) -> list[str]:
 
 def select_in_rounds(matrix: DataFrame, columns: list[str], folds: DataFrame, lineage: DataFrame,
                      rounds: tuple[int, ...] = (96, 80), spec: M.ModelSpec = M.ModelSpec(),
-                     parallelism: int = 4) -> tuple[DataFrame, list[str], list[list[str]]]:
+                     parallelism: int = 4, rank_final: bool = True) -> tuple[DataFrame, list[str], list[list[str]]]:
     """Rank, select and re-rank for each round, then rank the finally kept columns.
 
     Returns the final importance table (``feature, importance, rank``), the
-    final column list and the kept list of every round.
+    final column list and the kept list of every round. Without ``rank_final``
+    the table is that of the last round, which saves a cross-validation.
     """
     kept_rounds = []
     current = list(columns)
@@ -146,5 +147,7 @@ def select_in_rounds(matrix: DataFrame, columns: list[str], folds: DataFrame, li
         importance = M.feature_importance(cv)
         current = selected_columns(select_grouped(importance, lineage, n_keep))
         kept_rounds.append(current)
+    if not rank_final:
+        return importance, current, kept_rounds
     final = M.cross_validate(matrix, current, folds, spec, parallelism=parallelism)
     return M.feature_importance(final), current, kept_rounds
