@@ -12,8 +12,9 @@ from cohortlab.llm import contamination, fingerprints, language, lines, near_dup
 from cohortlab.session import checkpoint_root
 from cohortlab.sources.tables import Tables
 
-#: Documents for each task that works through a range of them.
-RANGE_DOCUMENTS = 8192
+#: Ranges of documents that are worked through in order: one per so many documents, up to a number of ranges that
+#: still makes a short list of bounds. Larger tables have larger ranges.
+RANGE_DOCUMENTS, MOST_RANGES = 1024, 1000
 
 
 def tokenizer_file() -> str:
@@ -79,7 +80,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     docs = Tables(spark, data_dir)["documents"]
-    return fingerprints.fingerprint_edits(docs, parts=max(1, docs.count() // RANGE_DOCUMENTS))
+    return fingerprints.fingerprint_edits(docs, parts=max(1, min(MOST_RANGES, docs.count() // RANGE_DOCUMENTS)))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
