@@ -143,7 +143,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     share an id but not the text count as one document too: a place removed in one is removed in all.
     """
     period = _period(length)
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1) - F.abs(F.xxhash64("text") % (1 << 40))).alias("key"), "text", F.col("doc_id").isNull().alias("loose"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1) - F.xxhash64("text").bitwiseAND(F.lit((1 << 40) - 1))).alias("key"), "text", F.col("doc_id").isNull().alias("loose"))
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
 
     anchors = known.mapInArrow(_anchors(length, period), KEYED).repartition("first")
