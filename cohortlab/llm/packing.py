@@ -23,6 +23,36 @@ from pyspark.sql import functions as F
 
 #: Words whose ids a task remembers; when full, it starts anew.
 REMEMBERED_WORDS = 1_000_000
+#: Marks at the end of a word, which the tokenizer takes apart from letters and digits.
+END_MARKS = b".,;:!?"
+#: Most tasks that packing groups are dealt to.
+MOST_TASKS = 10_000
+
+
+def _learn(words: list[bytes], tokenizer, known: dict[bytes, bytes]) -> None:
+    """Add the ids of new words to the known ones, as little-endian 32-bit numbers.
+
+    Words of letters are one unit each to the tokenizer, so they are encoded in one call and told apart by unit.
+    """
+    split = {}
+    for word in words:
+        stem = word.rstrip(END_MARKS)
+        if stem and stem != word and stem.decode()[-1].isalnum():
+            split[word] = (stem, word[len(stem) :])
+    new = {part for word in words for part in split.get(word, (word,)) if part not in known}
+    letters = [word for word in new if word.decode().lower().isalpha()]
+    if letters:
+        code = tokenizer.encode(" ".join(word.decode() for word in letters), add_special_tokens=False)
+        units, ids = np.array(code.word_ids), np.array(code.ids, "<u4").tobytes()
+        if units[-1] + 1 == len(letters):  # Otherwise a letter has come apart into a letter and an accent.
+            bounds = (4 * np.searchsorted(units, np.arange(len(letters) + 1))).tolist()
+            known.update((word, ids[low:high]) for word, low, high in zip(letters, bounds[:-1], bounds[1:], strict=True))
+            new.difference_update(letters)
+    rest = list(new)
+    for word, code in zip(rest, tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False), strict=True):
+        known[word] = np.array(code.ids, "<u4").tobytes()
+    for word, (stem, marks) in split.items():
+        known[word] = known[stem] + known[marks]
 
 
 def _tokenised(path: str, capacity: int, end_id: int):
@@ -42,8 +72,8 @@ def _tokenised(path: str, capacity: int, end_id: int):
                 if len(known) > REMEMBERED_WORDS:
                     known = {}
                 new = [word for word in set(words) if word not in known]
-                for word, code in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-                    known[word] = np.array(code.ids, "<u4").tobytes()
+                if new:
+                    _learn(new, tokenizer, known)
                 ids = b"".join([*map(known.__getitem__, words), end])
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
@@ -60,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
 
     docs: doc_id, text; other columns are ignored. Returns doc_id, piece (from 0), start (ids before it), length and
     ids_crc32 (of its little-endian 32-bit ids). A null or empty text is the end id alone. `tokenizer_path` names a
-    file that every executor can open.
+    file that every executor can open; it must ignore case and split at white space and between letters and marks.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(_tokenised(tokenizer_path, capacity, end_id), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
@@ -155,7 +185,8 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 4096) -> DataFra
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(columns).schema)
     dealt = pieces.select(*columns, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).cast("int").alias("packing_group"))
-    return dealt.groupBy("packing_group").applyInPandas(run, f"{schema}, sequence_id long, offset long")
+    # A stated number of partitions keeps small rows from being merged into few tasks: packing costs time, not space.
+    return dealt.repartition(min(groups, MOST_TASKS), "packing_group").groupBy("packing_group").applyInPandas(run, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, group_documents: int = 8192) -> DataFrame:

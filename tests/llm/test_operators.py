@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -114,6 +115,19 @@ def test_packing_fills_bins_and_keeps_every_token(odd):
     assert rows.groupby("sequence_id")["length"].sum().max() <= 64 and set(rows["doc_id"].dropna()) == {r.doc_id for r in odd.collect()} - {None}
 
 
+def test_words_learnt_together_have_the_ids_of_whole_texts(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up texts with accents that come apart, marks, numbers, other scripts and a special token.
+    texts = ["İstanbul क़लम x.", "a.b,c!! 12.5, it's. don't! 's ... ,, é. É. ٣. x́.", "", None, " \n", "<|endoftext|> A.", "ﬁ ß. ǅ, AB,CD; ok?!", "日本語。 日本, 한국어!", "²³. ½, Ⅷ."]
+    plain = [[*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    rows = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, capacity=8).collect()
+    assert {(r.doc_id, r.start): r.ids_crc32 for r in rows} == {
+        (k, at): zlib.crc32(np.array(ids[at : at + 8], "<u4").tobytes()) for k, ids in enumerate(plain) for at in range(0, len(ids), 8)
+    }
+
+
 def test_archives_round_trip_over_any_split(spark, tmp_path):
     rng = random.Random(5)
     long = "".join(chr(rng.randrange(32, 900)) for _ in range(3000))
