@@ -9,10 +9,11 @@ window ever gathers the whole cohort into one task.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from cohortlab.operators.profile import label
 
 METRIC_DECIMALS = 7
+#: Rows of a training table per partition. Trees are grown in many short jobs, so a small table trains in few tasks.
+TRAINING_ROWS = 10_000
 
 
 def horizon_labels(cohort: DataFrame, horizons: tuple[int, ...] = (92, 183)) -> DataFrame:
@@ -83,7 +86,7 @@ class ModelSpec:
 
 
 DEFAULT_PARAMS = {
-    "boosted trees": {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3},
+    "boosted trees": {"maxIter": 20, "maxDepth": 5, "stepSize": 0.1},
     "random forest": {"numTrees": 50, "maxDepth": 6},
     "logistic": {"maxIter": 50, "regParam": 0.01},
 }
@@ -121,13 +124,23 @@ def _with_weights(df: DataFrame, spec: ModelSpec, label_col: str) -> tuple[DataF
     return df.withColumn("_weight", expr), "_weight"
 
 
+def _assembled(matrix: DataFrame, feature_cols: list[str], label_col: str, spec: ModelSpec,
+               keep: tuple[str, ...] = ()) -> tuple[VectorAssembler, DataFrame, str | None]:
+    """The assembler of the columns, and the labelled rows as vectors in memory, in as few partitions as they fill."""
+    data, weight_col = _with_weights(matrix.where(F.col(label_col).isNotNull()), spec, label_col)
+    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
+    rows = assembler.transform(data.withColumn(label_col, F.col(label_col).cast("double")))
+    rows = rows.select(*keep, label_col, "features", *([weight_col] if weight_col else []))
+    return assembler, rows.coalesce(max(1, math.ceil(matrix.count() / TRAINING_ROWS))).persist(), weight_col
+
+
 def fit_classifier(train: DataFrame, feature_cols: list[str], label_col: str = "pasc",
                    spec: ModelSpec = ModelSpec()) -> PipelineModel:
     """Fit an assembler + classifier pipeline; the assembler keeps the column order."""
-    data, weight_col = _with_weights(train.where(F.col(label_col).isNotNull()), spec, label_col)
-    data = data.withColumn(label_col, F.col(label_col).cast("double"))
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[assembler, _estimator(spec, label_col, weight_col)]).fit(data)
+    assembler, rows, weight_col = _assembled(train, feature_cols, label_col, spec)
+    model = PipelineModel(stages=[assembler, _estimator(spec, label_col, weight_col).fit(rows)])
+    rows.unpersist()
+    return model
 
 
 def training_columns(model: PipelineModel) -> list[str]:
@@ -248,10 +261,7 @@ def cross_validate(matrix: DataFrame, feature_cols: list[str], folds: DataFrame,
     """
     data = matrix.join(folds.select("person_id", "fold"), "person_id", "inner")
     # All folds read one cached table of assembled rows instead of the wide matrix.
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
-    rows, weight_col = _with_weights(data.where(F.col(label_col).isNotNull()), spec, label_col)
-    rows = rows.withColumn(label_col, F.col(label_col).cast("double"))
-    rows = assembler.transform(rows).select("fold", label_col, "features", *([weight_col] if weight_col else [])).persist()
+    assembler, rows, weight_col = _assembled(data, feature_cols, label_col, spec, keep=("fold",))
     jobs = [(lambda f=f: _estimator(spec, label_col, weight_col).fit(rows.where(F.col("fold") != f))) for f in range(k)]
     models = [PipelineModel(stages=[assembler, m]) for m in fit_many(jobs, parallelism)]
     rows.unpersist()

@@ -30,9 +30,20 @@ class PreparedTables:
     def _split(self, df: DataFrame, split: str) -> DataFrame:
         return df.join(self.pipeline.split_persons(split), "person_id", "left_semi")
 
+    @property
+    def aligned(self) -> DataFrame:
+        return self.ws.table("aligned", lambda: self.pipeline.aligned)
+
     @property
     def feature_map(self) -> DataFrame:
-        return self.ws.table("feature_map", lambda: self.pipeline.scored_feature_map)
+        """The scored map. All scores read one written table of events with outcomes, not the raw records."""
+        def build():
+            p = self.pipeline
+            p.aligned = self.aligned
+            p.outcome_events = self.ws.table("outcome_events", lambda: p.outcome_events)
+            p.screening = self.ws.table("screening", lambda: p.screening)
+            return p.scored_feature_map
+        return self.ws.table("feature_map", build)
 
     def profile(self, split: str) -> DataFrame:
         return self.ws.table(f"profile_{split}", lambda: self._split(self.pipeline.profile, split))
@@ -44,7 +55,7 @@ class PreparedTables:
         from cohortlab.operators.events import tag_event_features
 
         def build():
-            aligned = self._split(self.pipeline.aligned, split)
+            aligned = self._split(self.aligned, split)
             return tag_event_features(aligned, self.feature_map)
         return self.ws.table(f"tagged_{split}", build)
 
