@@ -1,6 +1,7 @@
-"""Fitting and cross-validation on a small made-up table whose label follows one column."""
+"""Widening, fitting and cross-validation on a small made-up table whose label follows one column."""
 
 from cohortlab.operators import models as M
+from cohortlab.operators.temporal import widen
 
 
 def test_fits_score_every_person_and_find_the_telling_column(spark):
@@ -12,3 +13,11 @@ def test_fits_score_every_person_and_find_the_telling_column(spark):
     cv = M.cross_validate(matrix, ["tells", "noise"], folds, k=3)
     assert sorted(r.person_id for r in cv.predictions.collect()) == sorted(r[0] for r in rows[:-1])
     assert M.feature_importance(cv).orderBy("rank").first().feature == "tells"
+
+
+def test_entries_become_columns_and_gaps_are_filled(spark):
+    spine = spark.createDataFrame([("a", 1), ("b", 2)], "person_id string, age int")
+    entries = spark.createDataFrame([("a", "x1_total", 3.0), ("a", "other", 9.0), ("c", "x1_total", 5.0)], "person_id string, name string, value double")
+    rows = widen(spine, entries, ["person_id"], ["7_n", "x1_total"]).orderBy("person_id").collect()
+    assert [tuple(r) for r in rows] == [("a", 1, 0.0, 3.0), ("b", 2, 0.0, 0.0)]
+    assert rows[0].asDict().keys() == {"person_id", "age", "7_n", "x1_total"}
