@@ -88,12 +88,8 @@ class ConceptModel:
         return X.model_columns(self.matrix("train"))
 
     def model(self, cutoff: bool = False) -> PipelineModel:
-        path = self.ws.path("model_cutoff" if cutoff else "model")
-        if R._model_saved(self.spark, path):
-            return PipelineModel.load(path)
-        m = M.fit_classifier(self.matrix("train", cutoff), self.columns, "pasc", self.spec)
-        m.write().overwrite().save(path)
-        return m
+        return self.ws.model("model_cutoff" if cutoff else "model", lambda: M.fit_classifier(
+            self.matrix("train", cutoff), self.columns, "pasc", self.spec))
 
     @cached_property
     def folds(self) -> DataFrame:

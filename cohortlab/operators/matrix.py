@@ -84,29 +84,52 @@ def lab_columns(count_ids: list[int], value_ids: list[int]) -> list[str]:
             + [f"{i}_{c}" for i in value_ids for c in T.LAB_VALUE_COLUMNS + T.LAB_VALUE_DELTAS])
 
 
-def feature_matrix(profile: DataFrame, tagged: DataFrame, labs: DataFrame, feature_ids: list[str],
-                   lab_count_ids: list[int], lab_value_ids: list[int], by_concept: bool = False,
-                   drop: tuple[str, ...] = (), keys: tuple[str, ...] = ("person_id",)) -> DataFrame:
-    """Profile plus event- and lab-window features, minus ``drop``, zero-filled.
+def with_statistics(spine: DataFrame, tagged: DataFrame, labs: DataFrame, feature_ids: list[str],
+                    lab_count_ids: list[int], lab_value_ids: list[int], by_concept: bool = False,
+                    keys: tuple[str, ...] = ("person_id",)) -> DataFrame:
+    """``spine`` with an array ``numbers``: the values of ``event_columns`` and then of ``lab_columns``.
 
-    Event and lab statistics are filtered to the chosen ids before aggregation
-    (the spine restores persons without them), turned into long entries and
-    widened in one map aggregation per key.
+    Event and lab statistics are filtered to the chosen ids before aggregation;
+    the spine restores persons without them, as zeros.
     """
     keys = list(keys)
-    spine = profile.drop(*[c for c in drop if c in profile.columns])
-    ids = tagged.sparkSession.createDataFrame([(f,) for f in feature_ids] or [("",)], "feature_id string")
-    events = T.event_window_features(tagged.join(F.broadcast(ids), "feature_id", "left_semi"), keys, by_concept)
-    entries = T.long_entries(events, keys, "feature_id", T.EVENT_STATS)
+    events = T.event_window_features(tagged.where(F.col("feature_id").isin(feature_ids)), keys, by_concept)
+    blocks = T.statistic_blocks(events, keys, "feature_id", {"event": T.EVENT_STATS})
+    counts, values = T.LAB_COUNT_COLUMNS + T.LAB_COUNT_DELTAS, T.LAB_VALUE_COLUMNS + T.LAB_VALUE_DELTAS
     lab_ids = sorted(set(lab_count_ids) | set(lab_value_ids))
     if lab_ids:
         lab_stats = T.lab_window_features(labs.where(F.col("measurement_concept_id").isin(lab_ids)), keys)
-        lab_entries = T.long_entries(lab_stats, keys, "measurement_concept_id",
-                                     T.LAB_COUNT_COLUMNS + T.LAB_COUNT_DELTAS + T.LAB_VALUE_COLUMNS
-                                     + T.LAB_VALUE_DELTAS)
-        entries = entries.unionByName(lab_entries)
+        blocks = blocks.unionByName(T.statistic_blocks(lab_stats, keys, "measurement_concept_id",
+                                                       {"count": counts, "value": values}))
+    return T.pack_blocks(spine, blocks, keys, [("event", feature_ids, len(T.EVENT_STATS)),
+                                               ("count", lab_count_ids, len(counts)), ("value", lab_value_ids, len(values))])
+
+
+def unpack(packed: DataFrame, keep: list[str], places: dict[str, int]) -> DataFrame:
+    """One column per name from its place in the array ``numbers``, after the columns to keep."""
+    return packed.selectExpr(*map(T.quoted, keep), *[f"numbers[{i}] AS {T.quoted(n)}" for n, i in places.items()])
+
+
+def feature_matrix(profile: DataFrame, tagged: DataFrame, labs: DataFrame, feature_ids: list[str],
+                   lab_count_ids: list[int], lab_value_ids: list[int], by_concept: bool = False,
+                   drop: tuple[str, ...] = (), keys: tuple[str, ...] = ("person_id",)) -> DataFrame:
+    """Profile plus event- and lab-window features, minus ``drop``, zero-filled: one column per feature."""
+    spine = profile.drop(*[c for c in drop if c in profile.columns])
     names = event_columns(feature_ids) + lab_columns(lab_count_ids, lab_value_ids)
-    return T.widen(spine, entries, keys, names)
+    rows = with_statistics(spine, tagged, labs, feature_ids, lab_count_ids, lab_value_ids, by_concept, keys)
+    return unpack(rows, spine.columns, {n: i for i, n in enumerate(names)})
+
+
+def packed_matrix(profile: DataFrame, tagged: DataFrame, labs: DataFrame, feature_ids: list[str],
+                  lab_count_ids: list[int], lab_value_ids: list[int], by_concept: bool = False) -> DataFrame:
+    """Keys, labels and one array ``numbers``: the profile's model columns, then event and lab statistics.
+
+    Models read this form: a table of hundreds of columns takes longer to plan than to compute.
+    An unknown profile value is NaN.
+    """
+    rows = with_statistics(profile, tagged, labs, feature_ids, lab_count_ids, lab_value_ids, by_concept)
+    own = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in model_columns(profile)])
+    return rows.select(*KEY_COLUMNS, F.concat(own, "numbers").alias("numbers"))
 
 
 def model_columns(matrix: DataFrame) -> list[str]:

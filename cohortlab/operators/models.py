@@ -1,8 +1,9 @@
 """Labels, splits, folds, MLlib classifiers, scoring and evaluation.
 
-Training and scoring share one path: a ``PipelineModel`` of a
-``VectorAssembler`` and a classifier, whose assembler records the training
-columns in order.  Folds and the ROC area need ranks over all persons; both
+Training and scoring share one path: a ``PipelineModel`` whose first stage
+gathers the training columns, in order, from a table with one column per
+feature or from one with all features in an array, and whose second is a
+classifier.  Folds and the ROC area need ranks over all persons; both
 rank inside hash or score buckets and add small per-bucket offsets, so no
 window ever gathers the whole cohort into one task.
 """
@@ -15,8 +16,8 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,27 +125,40 @@ def _with_weights(df: DataFrame, spec: ModelSpec, label_col: str) -> tuple[DataF
     return df.withColumn("_weight", expr), "_weight"
 
 
+def _vectors(matrix: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    return matrix.select(*keep, array_to_vector("numbers").alias("packed"))
+
+
 def _assembled(matrix: DataFrame, feature_cols: list[str], label_col: str, spec: ModelSpec,
-               keep: tuple[str, ...] = ()) -> tuple[VectorAssembler, DataFrame, str | None]:
-    """The assembler of the columns, and the labelled rows as vectors in memory, in as few partitions as they fill."""
+               keep: tuple[str, ...] = (), packed: list[str] | None = None,
+               ) -> tuple[VectorAssembler | VectorSlicer, DataFrame, str | None]:
+    """The stage that gathers the columns, and the labelled rows as vectors in memory, in as few partitions as they fill."""
     data, weight_col = _with_weights(matrix.where(F.col(label_col).isNotNull()), spec, label_col)
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
+    if packed is None:
+        assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
+    else:
+        places = {c: i for i, c in enumerate(packed)}
+        assembler = VectorSlicer(inputCol="packed", outputCol="features", indices=[places[c] for c in feature_cols])
+        data = _vectors(data, (*keep, label_col, *([weight_col] if weight_col else [])))
     rows = assembler.transform(data.withColumn(label_col, F.col(label_col).cast("double")))
     rows = rows.select(*keep, label_col, "features", *([weight_col] if weight_col else []))
     return assembler, rows.coalesce(max(1, math.ceil(matrix.count() / TRAINING_ROWS))).persist(), weight_col
 
 
 def fit_classifier(train: DataFrame, feature_cols: list[str], label_col: str = "pasc",
-                   spec: ModelSpec = ModelSpec()) -> PipelineModel:
-    """Fit an assembler + classifier pipeline; the assembler keeps the column order."""
-    assembler, rows, weight_col = _assembled(train, feature_cols, label_col, spec)
+                   spec: ModelSpec = ModelSpec(), packed: list[str] | None = None) -> PipelineModel:
+    """Fit a classifier on the columns, in their order.
+
+    ``packed`` names the places of the array ``numbers``, where ``train`` has one instead of columns.
+    """
+    assembler, rows, weight_col = _assembled(train, feature_cols, label_col, spec, packed=packed)
     model = PipelineModel(stages=[assembler, _estimator(spec, label_col, weight_col).fit(rows)])
     rows.unpersist()
     return model
 
 
 def training_columns(model: PipelineModel) -> list[str]:
-    """The fitted model's input columns, in training order."""
+    """The input columns, in training order, of a model fitted on a table with one column per feature."""
     return list(model.stages[0].getInputCols())
 
 
@@ -158,7 +172,8 @@ def align_columns(matrix: DataFrame, columns: list[str], keys: tuple[str, ...] =
 def score(model: PipelineModel, matrix: DataFrame, keys: tuple[str, ...] = ("person_id",),
           out: str = "probability", threshold: float = 0.5) -> DataFrame:
     """Positive-class probability and hard label (``probability > threshold``)."""
-    aligned = align_columns(matrix, training_columns(model), keys)
+    in_array = isinstance(model.stages[0], VectorSlicer)
+    aligned = _vectors(matrix, keys) if in_array else align_columns(matrix, training_columns(model), keys)
     scored = model.transform(aligned)
     prob = vector_to_array("probability")[1]
     return scored.select(*keys, prob.alias(out), (prob > threshold).cast("int").alias("prediction"))
@@ -253,15 +268,17 @@ class CrossValidation:
 
 
 def cross_validate(matrix: DataFrame, feature_cols: list[str], folds: DataFrame, spec: ModelSpec = ModelSpec(),
-                   label_col: str = "pasc", k: int = 5, parallelism: int = 5) -> CrossValidation:
+                   label_col: str = "pasc", k: int = 5, parallelism: int = 5,
+                   packed: list[str] | None = None) -> CrossValidation:
     """Fit one model per fold on the other folds and score the held-out fold.
 
     Every labelled person is scored exactly once.  Metrics are computed by the
-    caller on the pooled predictions, not averaged over folds.
+    caller on the pooled predictions, not averaged over folds.  ``packed`` is
+    that of ``fit_classifier``.
     """
     data = matrix.join(folds.select("person_id", "fold"), "person_id", "inner")
     # All folds read one cached table of assembled rows instead of the wide matrix.
-    assembler, rows, weight_col = _assembled(data, feature_cols, label_col, spec, keep=("fold",))
+    assembler, rows, weight_col = _assembled(data, feature_cols, label_col, spec, ("fold",), packed)
     jobs = [(lambda f=f: _estimator(spec, label_col, weight_col).fit(rows.where(F.col("fold") != f))) for f in range(k)]
     models = [PipelineModel(stages=[assembler, m]) for m in fit_many(jobs, parallelism)]
     rows.unpersist()

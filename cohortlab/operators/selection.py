@@ -133,7 +133,7 @@ def selected_columns(selection: DataFrame) -> list[str]:
 
 def select_in_rounds(matrix: DataFrame, columns: list[str], folds: DataFrame, lineage: DataFrame,
                      rounds: tuple[int, ...] = (96, 80), spec: M.ModelSpec = M.ModelSpec(),
-                     parallelism: int = 4, rank_final: bool = True) -> tuple[DataFrame, list[str], list[list[str]]]:
+                     parallelism: int = 4, rank_final: bool = True, packed: list[str] | None = None) -> tuple[DataFrame, list[str], list[list[str]]]:
     """Rank, select and re-rank for each round, then rank the finally kept columns.
 
     Returns the final importance table (``feature, importance, rank``), the
@@ -143,11 +143,11 @@ def select_in_rounds(matrix: DataFrame, columns: list[str], folds: DataFrame, li
     kept_rounds = []
     current = list(columns)
     for n_keep in rounds:
-        cv = M.cross_validate(matrix, current, folds, spec, parallelism=parallelism)
+        cv = M.cross_validate(matrix, current, folds, spec, parallelism=parallelism, packed=packed)
         importance = M.feature_importance(cv)
         current = selected_columns(select_grouped(importance, lineage, n_keep))
         kept_rounds.append(current)
     if not rank_final:
         return importance, current, kept_rounds
-    final = M.cross_validate(matrix, current, folds, spec, parallelism=parallelism)
+    final = M.cross_validate(matrix, current, folds, spec, parallelism=parallelism, packed=packed)
     return M.feature_importance(final), current, kept_rounds

@@ -6,8 +6,8 @@ by closeness to and time after the index date, and take differences between
 adjacent windows.  Lab features count results and average values per test in
 four windows.  All statistics of one family come from one conditional
 aggregation, so the number of shuffles does not grow with the number of
-windows.  The wide matrix is built once per person from a map of its long
-rows instead of one aggregate per column.
+windows.  A person's matrix row is built once, from a map of its features'
+arrays of statistics, instead of with one aggregate per column.
 """
 
 from __future__ import annotations
@@ -112,5 +112,35 @@ def widen(spine: DataFrame, entries: DataFrame, keys: list[str], names: list[str
     wanted = entries.where(F.col("name").isin(names))
     maps = wanted.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("_m"))
     joined = spine.join(maps, keys, "left")
-    cols = [F.coalesce(F.col("_m").getItem(n), F.lit(fill)).alias(n) for n in names]
-    return joined.select(*spine.columns, *cols)
+    text = lambda name: "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return joined.selectExpr(*map(quoted, spine.columns),
+                             *[f"coalesce(_m[{text(n)}], {float(fill)}D) AS {quoted(n)}" for n in names])
+
+
+def quoted(name: str) -> str:
+    """A column name as it stands in SQL text, which is parsed much faster than hundreds of column objects are made."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def statistic_blocks(stats: DataFrame, keys: list[str], id_col: str, kinds: dict[str, list[str]]) -> DataFrame:
+    """``(keys, block, numbers)``: for each row and kind, the kind's columns as one array named ``<kind>:<id>``."""
+    blocks = [F.struct(F.concat(F.lit(kind + ":"), F.col(id_col).cast("string")).alias("block"),
+                       F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns]).alias("numbers"))
+              for kind, columns in kinds.items()]
+    return stats.select(*keys, F.inline(F.array(*blocks)))
+
+
+def pack_blocks(spine: DataFrame, blocks: DataFrame, keys: list[str], layout: list[tuple[str, list, int]],
+                out: str = "numbers") -> DataFrame:
+    """Add to ``spine`` one array of all blocks that ``layout`` lists as ``(kind, ids, width)``, in its order.
+
+    A key's blocks are gathered in one map, bounded by the chosen ids. A block that a key lacks is zeros.
+    """
+    maps = blocks.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("block", "numbers"))).alias("_m"))
+
+    def found(width: int):
+        return lambda name: F.coalesce(F.try_element_at("_m", name), F.array_repeat(F.lit(0.0), width))
+
+    parts = [F.transform(F.lit([f"{kind}:{i}" for i in ids]), found(width)) for kind, ids, width in layout if ids]
+    numbers = F.flatten(F.concat(*parts)) if parts else F.array().cast("array<double>")
+    return spine.join(maps, keys, "left").select(*spine.columns, numbers.alias(out))

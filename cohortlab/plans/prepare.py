@@ -20,12 +20,19 @@ SPLITS = ("train", "holdout")
 
 
 class PreparedTables:
-    """The written person tables of one extract, read back lazily."""
+    """The written person tables of one extract, read back lazily.
 
-    def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None):
+    With ``fit_persons``, concepts are screened on those training persons alone.
+    What depends on the screening then has stages of its own, named by ``tag``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None,
+                 fit_persons: DataFrame | None = None, tag: str = ""):
         self.pipeline = CohortPipeline(spark, data_dir)
         self.pipeline.tables.require(*CLINICAL_TABLES)
         self.ws = workspace or Workspace.for_input(spark, "prepared", data_dir)
+        self.fit_persons = fit_persons
+        self.tag = "" if fit_persons is None else f"_{tag}"
 
     def _split(self, df: DataFrame, split: str) -> DataFrame:
         return df.join(self.pipeline.split_persons(split), "person_id", "left_semi")
@@ -41,9 +48,11 @@ class PreparedTables:
             p = self.pipeline
             p.aligned = self.aligned
             p.outcome_events = self.ws.table("outcome_events", lambda: p.outcome_events)
-            p.screening = self.ws.table("screening", lambda: p.screening)
+            if self.fit_persons is not None:
+                p.outcome_events = p.outcome_events.join(self.fit_persons, "person_id", "left_semi")
+            p.screening = self.ws.table(f"screening{self.tag}", lambda: p.screening)
             return p.scored_feature_map
-        return self.ws.table("feature_map", build)
+        return self.ws.table(f"feature_map{self.tag}", build)
 
     def profile(self, split: str) -> DataFrame:
         return self.ws.table(f"profile_{split}", lambda: self._split(self.pipeline.profile, split))
@@ -57,7 +66,7 @@ class PreparedTables:
         def build():
             aligned = self._split(self.aligned, split)
             return tag_event_features(aligned, self.feature_map)
-        return self.ws.table(f"tagged_{split}", build)
+        return self.ws.table(f"tagged_{split}{self.tag}", build)
 
     def completeness(self, split: str) -> DataFrame:
         return self.ws.table(f"completeness_{split}", lambda: self._split(self.pipeline.completeness, split))

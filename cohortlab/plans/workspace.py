@@ -8,11 +8,20 @@ import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.session import work_folder
 
 
+def input_stamp(spark: SparkSession, data_dir: str) -> str:
+    """A number that changes with the names, sizes and times of the folder's Parquet files. No content is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+             .load(data_dir))
+    return str(files.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0])
+
+
 def input_key(data_dir: str, *params) -> str:
     """A short key for one input folder and parameter set."""
     text = json.dumps([os.path.abspath(data_dir) if "://" not in data_dir else data_dir, *map(str, params)])
@@ -28,14 +37,16 @@ class Workspace:
 
     @classmethod
     def for_input(cls, spark: SparkSession, job: str, data_dir: str, *params) -> "Workspace":
-        return cls(spark, work_folder(spark, job, input_key(data_dir, *params)))
+        """The workspace of a job over a folder as it is now: changed files give another one."""
+        return cls(spark, work_folder(spark, job, input_key(data_dir, input_stamp(spark, data_dir), *params)))
 
     def path(self, stage: str) -> str:
         return f"{self.root}/{stage}"
 
     def done(self, stage: str) -> bool:
+        """Whether the stage holds the marker that Spark writes after all files are in place."""
         try:
-            self.spark.read.parquet(self.path(stage)).schema
+            self.spark.read.text(self.path(stage) + "/_SUCCESS")
         except AnalysisException:
             return False
         return True
@@ -43,8 +54,8 @@ class Workspace:
     def table(self, stage: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
         """Read the stage if it was written completely, else build, write and read it back.
 
-        Spark writes a stage through a job commit, so a stopped write leaves no
-        readable table and the stage is rebuilt on the next run.
+        A write that was stopped, even while its files were moved into place,
+        leaves no marker, and the stage is rebuilt on the next run.
         """
         if not self.done(stage):
             writer = build().write.mode("overwrite")
@@ -56,14 +67,17 @@ class Workspace:
     def json(self, stage: str, build: Callable[[], object]) -> object:
         """A small JSON document (such as a column list), written once."""
         path = self.path(stage) + ".json"
-        df = None
-        try:
-            df = self.spark.read.text(path)
-        except AnalysisException:
-            pass
-        if df is not None:
-            return json.loads("".join(r.value for r in df.collect()))
+        if self.done(stage + ".json"):
+            return json.loads("".join(r.value for r in self.spark.read.text(path).collect()))
         value = build()
         self.spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1).write.mode(
             "overwrite").text(path)
         return value
+
+    def model(self, stage: str, build: Callable[[], PipelineModel]) -> PipelineModel:
+        """Load a fitted model, or fit and save it. A saved model counts once its own small marker is written, last."""
+        path, marker = self.path(stage), stage + "_saved"
+        if not self.done(marker + ".json"):
+            build().write().overwrite().save(path)
+            self.json(marker, lambda: True)
+        return PipelineModel.load(path)

@@ -1,7 +1,7 @@
 """Widening, fitting and cross-validation on a small made-up table whose label follows one column."""
 
 from cohortlab.operators import models as M
-from cohortlab.operators.temporal import widen
+from cohortlab.operators.temporal import pack_blocks, statistic_blocks, widen
 
 
 def test_fits_score_every_person_and_find_the_telling_column(spark):
@@ -21,3 +21,18 @@ def test_entries_become_columns_and_gaps_are_filled(spark):
     rows = widen(spine, entries, ["person_id"], ["7_n", "x1_total"]).orderBy("person_id").collect()
     assert [tuple(r) for r in rows] == [("a", 1, 0.0, 3.0), ("b", 2, 0.0, 0.0)]
     assert rows[0].asDict().keys() == {"person_id", "age", "7_n", "x1_total"}
+
+
+def test_a_model_reads_its_columns_from_an_array(spark):
+    rows = [(f"p{k}", [float(k % 7), float(k % 2), 1.0], k % 2) for k in range(60)]
+    matrix = spark.createDataFrame(rows, "person_id string, numbers array<double>, pasc int")
+    model = M.fit_classifier(matrix, ["tells", "noise"], packed=["noise", "tells", "unused"])
+    assert all(r.prediction == int(r.person_id[1:]) % 2 for r in M.score(model, matrix).collect())
+
+
+def test_blocks_stand_in_their_order_and_gaps_are_zeros(spark):
+    spine = spark.createDataFrame([("a",), ("b",)], "person_id string")
+    stats = spark.createDataFrame([("a", 7, 1, None), ("a", 9, 3, 4), ("c", 7, 5, 5)], "person_id string, id int, x int, y int")
+    blocks = statistic_blocks(stats, ["person_id"], "id", {"both": ["x", "y"], "last": ["y"]})
+    packed = pack_blocks(spine, blocks, ["person_id"], [("both", [9, 8, 7], 2), ("last", [9], 1), ("none", [], 3)])
+    assert {r.person_id: r.numbers for r in packed.collect()} == {"a": [3, 4, 0, 0, 1, 0, 4], "b": [0] * 7}
