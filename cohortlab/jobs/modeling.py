@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.jobs import sqlparts as Q
+from cohortlab.functions.joins import left_join_all
+from cohortlab.operators import doses as D
 from cohortlab.operators import matrix as X
 from cohortlab.operators import models as M
 from cohortlab.operators import selection as S
-from cohortlab.operators import temporal as T
 from cohortlab.operators.events import before_cutoff
+from cohortlab.operators.profile import DEMOGRAPHIC_COLUMNS
 from cohortlab.plans import train as R
 from cohortlab.plans.prepare import PreparedTables
 from cohortlab.plans.workspace import Workspace
@@ -73,13 +75,23 @@ class ConceptModel:
     def feature_ids(self) -> list[str]:
         return self.ws.json("feature_ids", lambda: X.all_feature_ids(self.prep.feature_map, "concept_id"))
 
+    def early_profile(self, split: str) -> DataFrame:
+        """Demographics and doses before the cutoff: visits, episodes and observation periods reach past it."""
+        p = self.prep.pipeline
+        doses = D.doses_to_index(D.dose_series(D.doses_before(p.doses_spaced, p["cohort"])), p["cohort"], p["person"])
+        labels = self.prep.profile(split).select("person_id", "time_to_pasc", "pasc")
+        columns = [*DEMOGRAPHIC_COLUMNS, "vaccine_txn", "vax_time_to_covid"]
+        return left_join_all(labels, [p.demographics.select("person_id", *DEMOGRAPHIC_COLUMNS), doses],
+                             "person_id").fillna(0, subset=columns)
+
     def matrix(self, split: str, cutoff: bool = False) -> DataFrame:
         def build():
             tagged = self.prep.tagged(split)
-            profile = self.prep.profile(split)
             if cutoff:
                 tagged = before_cutoff(tagged)
-                profile = profile.join(tagged.select("person_id"), "person_id", "left_semi")
+                profile = self.early_profile(split).join(tagged.select("person_id"), "person_id", "left_semi")
+            else:
+                profile = self.prep.profile(split)
             return X.feature_matrix(profile, tagged, self.prep.labs(split), self.feature_ids, [], [])
         return self.ws.table(f"matrix_{split}" + ("_cutoff" if cutoff else ""), build)
 
@@ -89,7 +101,7 @@ class ConceptModel:
 
     def model(self, cutoff: bool = False) -> PipelineModel:
         return self.ws.model("model_cutoff" if cutoff else "model", lambda: M.fit_classifier(
-            self.matrix("train", cutoff), self.columns, "pasc", self.spec))
+            self.matrix("train", cutoff), X.model_columns(self.matrix("train", cutoff)), "pasc", self.spec))
 
     @cached_property
     def folds(self) -> DataFrame:
@@ -107,8 +119,9 @@ class ConceptModel:
         return self.ws.table("importance", lambda: M.feature_importance(self.cv))
 
     def lineage(self) -> DataFrame:
-        counts = T.lab_window_features(self.prep.pipeline.labs)
-        lab_names = counts.select(F.concat(F.col("measurement_concept_id").cast("string"), F.lit("_n_bc"))
+        tests = (self.prep.pipeline.labs.where(F.col("covid_days").isNotNull() & F.col("measurement_concept_id").isNotNull())
+                 .select("measurement_concept_id").distinct())
+        lab_names = tests.select(F.concat(F.col("measurement_concept_id").cast("string"), F.lit("_n_bc"))
                                   .alias("feature"))
         names = S.column_names(self.spark, self.columns).unionByName(lab_names)
         return S.feature_lineage(names, self.prep.feature_map, self.prep.pipeline["concept"])
@@ -169,9 +182,12 @@ def align_scoring_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.align_columns(cm.matrix("holdout"), M.training_columns(cm.model()))
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-fold scores of five stratified folds (metrics come from the pooled rows)."""
-    return ConceptModel(spark, data_dir).oof()
+def cross_validate(spark: SparkSession, data_dir: str, log=print) -> DataFrame:
+    """Out-of-fold scores of five stratified folds; logs the metrics of all rows pooled."""
+    cm = ConceptModel(spark, data_dir)
+    pooled = cm.ws.table("oof_metrics", lambda: cross_validate_metrics(cm.oof())).first().asDict()
+    log("cross-validation: " + ", ".join(f"{name} {value}" for name, value in pooled.items()))
+    return cm.oof()
 
 
 def cross_validate_metrics(oof: DataFrame) -> DataFrame:
@@ -205,18 +221,22 @@ def importance_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_select_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One column per group, then fill to 80 columns by importance."""
+    """One column per group, then fill to 80 columns by importance; writes the training matrix of these columns."""
     cm = ConceptModel(spark, data_dir)
-    return S.select_grouped(cm.importance(), cm.lineage(), 80)
+    selection = cm.ws.table("selection", lambda: S.select_grouped(cm.importance(), cm.lineage(), 80))
+    cm.ws.table("matrix_selected", lambda: M.align_columns(
+        cm.matrix("train"), S.selected_columns(selection), X.KEY_COLUMNS))
+    return selection
 
 
 def feature_select_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two rounds of rank-select-rerank (96, then 80 columns) and the final ranking."""
+    """Two rounds of rank-select-rerank (96, then 80 columns) and the final ranking; saves the chosen columns."""
     cm = ConceptModel(spark, data_dir)
 
     def build():
-        importance, _, _ = S.select_in_rounds(cm.matrix("train"), cm.columns, cm.folds, cm.lineage(), (96, 80),
-                                              cm.spec)
+        importance, chosen, _ = S.select_in_rounds(cm.matrix("train"), cm.columns, cm.folds, cm.lineage(), (96, 80),
+                                                   cm.spec)
+        cm.ws.json("selected_columns", lambda: chosen)
         return importance
     return cm.ws.table("selection_rounds", build)
 

@@ -85,6 +85,13 @@ def _switch(a: str, b: str) -> Column:
     return F.when(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)), 1).otherwise(0)
 
 
+def doses_before(doses: DataFrame, cohort: DataFrame, cutoff_day: int = -7) -> DataFrame:
+    """Doses of cohort persons given strictly before ``cutoff_day`` relative to their index date."""
+    index = cohort.select("person_id", "covid_index")
+    return (doses.join(index, "person_id", "inner")
+            .where(F.datediff("vax_date", "covid_index") < cutoff_day).select(*doses.columns))
+
+
 def dose_series(doses: DataFrame, max_doses: int = MAX_DOSES) -> DataFrame:
     """Per person: dose dates and makers, count, gaps and maker switches.
 
