@@ -4,7 +4,7 @@ Each stage takes the documents that the one before left and is written before th
 can go on from its last table:
 
 1. language: documents whose language can't be told go;
-2. lines: lines that ten documents or more share go from all texts;
+2. lines: lines that ten documents or more share stay in the first of them only, and documents left without text go;
 3. near copies: one document of each group of copies stays;
 4. benchmarks: documents that hold benchmark text go;
 5. packing: what is left becomes sequences of at most 4096 tokens.
@@ -33,9 +33,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that ten documents or more share out of all texts; n_chars follows."""
+    """Take lines that ten documents or more share out of all texts but the first; n_chars follows.
+
+    So a text with many copies stays whole in one of them. The copies that this empties go.
+    """
     others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    kept = lines.remove_shared_lines(docs, min_documents=10, carried=others)
+    kept = lines.remove_shared_lines(docs, min_documents=10, keep_first=True, carried=others)
+    kept = kept.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(lines.BLANK)) != ""))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

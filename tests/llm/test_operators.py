@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortlab.llm import contamination, fingerprints, language, lines, near_duplicates, packing, passages, sharding, toxicity, warc
 
 DOCS = "doc_id long, text string, line string"
@@ -60,6 +61,14 @@ def test_shared_lines_go_and_case_of_other_letters_counts(odd):
     assert first[11].startswith("same\n\nother") and first[12] == "École\nécole"
 
 
+def test_a_text_with_many_copies_stays_once(spark):
+    rows = [(k, "one line\n\nanother line", 22) for k in range(5, 17)] + [(1, "alone", 5), (2, "one line\nown", 12), (3, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert {k: got.pop(k) for k in (1, 2, 3)} == {1: ("alone", 5), 2: ("one line\nown", 12), 3: ("", 0)}
+    assert got == {5: ("\nanother line", 13)}
+
+
 def test_benchmark_windows_match_plain_search(spark, odd):
     source = [r.text for r in odd.where("doc_id in (1, 3, 5)").orderBy("doc_id").collect()]
     items = [(1, " ".join(source[0].split()[5:30]).upper()), (2, "s1, s2. S3"), (3, None), (4, "..."), (None, " ".join(source[2].split()[:12]))]
