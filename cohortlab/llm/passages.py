@@ -45,18 +45,21 @@ def _settled(first: np.ndarray, second: np.ndarray, doc: np.ndarray) -> np.ndarr
 
 def _keyed(words: Words, ids: np.ndarray, at: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
     """One row per window, keyed by two hashes. Repeats inside the block are settled here, so that a passage in a
-    large part of the corpus sends a row per block, not per document; settled rows are spread by their place."""
+    large part of the corpus sends a row per block, not per document; settled rows are spread by their place.
+
+    `second` alone tells what is equal, so it has all 64 bits. `first` only brings rows together: where two windows
+    share its 40 bits by chance, the windows around them are compared and found to differ."""
     owner = words.owners()[at]
     doc, place = ids[words.row + owner], at - words.first[owner]
     settled = _settled(first, second, doc)
     spread = mixed(doc.astype(np.uint64) * np.uint64(BASES[1]) + place.astype(np.uint64))
     return pa.record_batch(
-        [np.where(settled, spread, first).view(np.int64), np.where(settled, 0, second).astype(np.uint32).view(np.int32), doc, place.astype(np.int32), settled],
+        [(np.where(settled, spread, first) >> np.uint64(24)).view(np.int64), np.where(settled, np.uint64(0), second).view(np.int64), doc, place.astype(np.int32), settled],
         ["first", "second", "doc_id", "place", "settled"],
     )
 
 
-KEYED = "first long, second int, doc_id long, place int, settled boolean"
+KEYED = "first long, second long, doc_id long, place int, settled boolean"
 
 
 def _anchors(length: int, period: int):

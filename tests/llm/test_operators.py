@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortlab.llm import contamination, fingerprints, language, lines, near_duplicates, packing, passages, sharding, toxicity, warc
+from cohortlab.llm import contamination, fingerprints, language, lines, near_duplicates, packing, passages, sharding, toxicity, warc, words
 
 DOCS = "doc_id long, text string, line string"
 
@@ -52,6 +52,13 @@ def test_passages_match_plain_search(odd, length):
     assert any(r[2] for r in got)
 
 
+def test_surroundings_that_agree_in_half_their_hash_stay_apart():
+    block = words.Words(0, np.array([0, 1, 2]), np.zeros(2, np.uint64))
+    window, around = np.full(2, 1 << 50, np.uint64), np.array([5, 5 + (1 << 32)], np.uint64)
+    rows = passages._keyed(block, np.array([1, 2]), np.array([0, 1]), window, around).to_pylist()
+    assert rows[0]["first"] == rows[1]["first"] and rows[0]["second"] != rows[1]["second"]
+
+
 def test_shared_lines_go_and_case_of_other_letters_counts(odd):
     got = {r.doc_id: r for r in lines.remove_shared_lines(odd, min_documents=2).collect()}
     assert got[12].text == "École\nécole" and got[12].n_dropped == 1
