@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.session import checkpoint_root
+
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs written for letters. As 1 stands for
 #: both i and l, these count as one letter.
 LOOK_ALIKES = str.maketrans("авсԁеһіјкморѕтихуαβγεικνορτυχ" + "013457@$l", "abcdehijkmopstuxyabyeiknoptux" + "oieastasi")
@@ -83,39 +85,41 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(entries, pa.string()), pa.array([toxic[e] for e in entries], pa.int64()), pa.array([other[e] for e in entries], pa.int64())], ["entry", "toxic", "other"])
 
 
-def learn_lexicon(labelled: DataFrame, entries: int = 5000, least_documents: int = 5, least_weight: float = 3.0, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, least_documents: int = 5, least_weight: float = 3.0, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Learn entries, weights and calibration from text and toxic (0 or 1); rows with a null in either are left out.
 
-    An entry is the beginning of a word. Its weight is the log-odds of toxic against other documents that hold it,
-    counted over all given rows. At most `entries` of those with the most toxic documents are kept.
+    An entry is the beginning of a word. Its weight is the log-odds of toxic against other texts that hold it. Copies
+    of a text count once for each label they have, so that a text in many rows weighs no more than any other.
     """
     labelled = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    counts = labelled.mapInArrow(_prefixes, "entry string, toxic long, other long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    texts = labelled.withColumn("content", F.sha2(F.col("text").cast("binary"), 256)).dropDuplicates(["content", "toxic"]).select("text", "toxic")
+    counts = texts.mapInArrow(_prefixes, "entry string, toxic long, other long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    checkpoint_root(labelled.sparkSession)
+    counts = counts.where((F.col("toxic") >= least_documents) | (F.col("entry") == "")).checkpoint()
     totals = counts.where("entry = ''").first()
     if totals is None or not totals["toxic"]:
         return Lexicon({}, exceptions)
     weight = F.log((F.col("toxic") + 0.5) / (totals["toxic"] + 1)) - F.log((F.col("other") + 0.5) / (totals["other"] + 1))
     found = counts.where(F.col("toxic") >= least_documents).withColumn("weight", weight).where((F.col("weight") >= least_weight) & (F.col("entry") != ""))
-    rows = {r["entry"]: r for r in found.orderBy(F.desc("toxic"), "entry").limit(entries).collect()}
     # Of entries that stand for the same words, keep the longest; of a stem and its forms, the stem.
-    longer = Counter()
-    for entry, row in rows.items():
-        longer[entry[:-1]] = max(longer[entry[:-1]], row["toxic"])
-    stems = {e for e, r in rows.items() if longer[e] < 0.95 * r["toxic"]}
-    weights = {e: float(rows[e]["weight"]) for e in stems if not any(e[:k] in stems and rows[e[:k]]["weight"] > rows[e]["weight"] - 1 for k in range(1, len(e)))}
+    longer = found.groupBy(F.expr("left(entry, length(entry) - 1)").alias("entry")).agg(F.max("toxic").alias("longer"))
+    stems = found.join(longer, "entry", "left").where(F.coalesce("longer", F.lit(0)) < 0.95 * F.col("toxic"))
+    stems = {r["entry"]: r["weight"] for r in stems.select("entry", "weight").collect()}
+    weights = {e: w for e, w in stems.items() if not any(stems.get(e[:k], -math.inf) > w - 1 for k in range(1, len(e)))}
     lexicon = Lexicon(weights, exceptions)
     _calibrate(lexicon, labelled)
     return lexicon
 
 
 def _calibrate(lexicon: Lexicon, labelled: DataFrame) -> None:
-    """Fit slope and offset to the counts of labels by strength, with a light penalty on the slope."""
+    """Fit slope and offset to the counts of labels by strength, copies once, with a light penalty on the slope."""
+    labelled = labelled.withColumn("content", F.sha2(F.col("text").cast("binary"), 256))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([pa.array([round(lexicon.strength(x.as_py()), 1) for x in batch.column(0)], pa.float64()), batch.column(1)], ["strength", "toxic"])
+            yield pa.record_batch([pa.array([round(lexicon.strength(x.as_py()), 1) for x in batch.column(0)], pa.float64()), batch.column(1), batch.column(2)], ["strength", "toxic", "content"])
 
-    seen = labelled.mapInArrow(run, "strength double, toxic int").groupBy("strength").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas()
+    seen = labelled.mapInArrow(run, "strength double, toxic int, content string").distinct().groupBy("strength").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas()
     x = np.column_stack([seen["strength"], np.ones(len(seen))])
     line, penalty = np.zeros(2), np.diag([0.01, 0.001])
     for _ in range(50):

@@ -190,6 +190,16 @@ def test_language_and_toxicity_on_held_out_documents(spark, data_root):
     assert scores.agg(F.avg(((F.col("score") >= 0.3) == (F.col("toxic") == 1)).cast("int"))).first()[0] > 0.9
 
 
+def test_copies_of_a_long_text_leave_the_lexicon_whole(spark):
+    # Made-up labelled texts: a long one with many copies, and an insult that few texts hold.
+    letters = "bcdfghjklmnpqrstvwxz"
+    long = " ".join(a + b + c + d for a in letters for b in letters for c in letters for d in "ae")
+    rows = [(long, 1)] * 40 + [(f"you blorgface number {k}", 1) for k in range(10)] + [(f"a fine day number {k}", 0) for k in range(200)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert lexicon.strength("such a blorgface") > 0 == lexicon.strength(long[:400])
+    assert lexicon.score("such a blorgface") > 0.5 > lexicon.score("a fine day")
+
+
 def test_folding_and_exception_phrases():
     lexicon = toxicity.Lexicon({toxicity.folded("clown"): 2.0}, slope=5.0)
     assert lexicon.strength("what a C1ОWN") > 0 and lexicon.strength("a clown fish") == 0 == lexicon.strength("uncloWned")
