@@ -6,8 +6,12 @@ agree on an entry only if they share those shingles in that order. Documents tha
 candidates; an alignment within the band that the similarity leaves verifies them.
 
 Exact copies are folded first. Within a bucket every document is compared with a few leaders, members that share
-much with the rest, so a bucket costs comparisons in proportion to its members. Where one bucket still holds several
-groups, they are compared again through other leaders, until a turn joins nothing more.
+much with the rest, so large groups close at a cost in proportion to their members. Where one bucket still holds
+several groups, they are compared again through other leaders, until a turn joins nothing more.
+
+What leaders missed is then found exactly, also where a common template crowds the buckets: near copies differ in few
+shingles, so the rarest one that they share comes early in both documents when shingles are sorted from rare to
+frequent. All pairs of documents from different groups that meet in such a shingle are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.words import BASES, FOLDED, Spans, mixed, words_of
@@ -104,6 +108,56 @@ def _verify(size: int, least: float):
     return run
 
 
+def _listed(size: int):
+    """One row per shingle, with the number of shingles in its document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, roots = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            for words in words_of(batch.column(2), FOLDED):
+                filled = np.flatnonzero(np.diff(words.first))
+                if len(filled):
+                    shingles = [_shingles(words.hashes[words.first[k] : words.first[k + 1]], size) for k in filled]
+                    n = np.array([len(x) for x in shingles])
+                    rows = np.repeat(words.row + filled, n)
+                    yield pa.record_batch([ids[rows], roots[rows], np.repeat(n, n).astype(np.int32), np.concatenate(shingles).view(np.int64)], ["doc_id", "root", "n", "shingle"])
+
+    return run
+
+
+def pairs_across_groups(texts: DataFrame, size: int, least: float) -> DataFrame:
+    """All pairs (a, b) of documents with different roots that can be near copies; texts: doc_id, root, text.
+
+    Shingles are sorted from rare to frequent. What stands before the first one that two documents share is in only
+    one of them, and near copies have at most `band` of all their shingles apart. So the places of that shingle add up
+    to no more than that, and in one of the two it comes within that part of the document.
+    """
+    band = (1 - least) / (1 + least)
+    by_shingle, by_document = Window.partitionBy("shingle"), Window.partitionBy("doc_id")
+    early = (
+        texts.select("doc_id", "root", "text").mapInArrow(_listed(size), "doc_id long, root long, n int, shingle long")
+        .withColumn("uses", F.count("*").over(by_shingle))
+        .withColumn("across", F.min("root").over(by_shingle) < F.max("root").over(by_shingle))
+        .where("across")  # Shingles of a single group come first in the order and are only counted.
+        .withColumn("place", F.col("n") - F.count("*").over(by_document) + F.row_number().over(by_document.orderBy("uses", "shingle")) - 1)
+        .where(F.col("place") <= F.col("n") * (1 - least) + 1e-6)
+        .select("shingle", "doc_id", "root", "n", "place")
+        .checkpoint()
+    )
+    # Members of a shingle's largest group meet only the others, so that a large group is not paired with itself.
+    largest = early.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
+    early = early.join(largest.select("shingle", "largest"), "shingle").withColumn("large", F.col("root") == F.col("largest")).drop("largest")
+    first = early.where(F.col("place") <= F.col("n") * band + 1e-6).withColumn("meets", F.explode(F.when(F.col("large"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    x, y = first.alias("x"), early.alias("y")
+    apart = (F.col("x.n") + F.col("y.n")) * band + 1e-6
+    return (
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.meets") == F.col("y.large")) & (F.col("x.root") != F.col("y.root"))
+               & (F.col("x.place") + F.col("y.place") <= apart) & (F.abs(F.col("x.n") - F.col("y.n")) <= apart))
+        .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def smallest_connected(links: DataFrame) -> DataFrame:
     """For each node of the links (a, b), the smallest node that it is connected to: node, root.
 
@@ -155,6 +209,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, shingle: int
     texts = texts.dropDuplicates(["doc_id"]).join(shared, "doc_id", "left_semi").checkpoint()
     links = checked = docs.sparkSession.createDataFrame([], "a long, b long")
     roots = links.toDF("node", "root")
+    near_copies = lambda pairs: (
+        pairs.join(texts.toDF("a", "text_a"), "a")
+        .join(texts.toDF("b", "text_b"), "b")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(_verify(shingle, similarity), "a long, b long, similarity double")
+        .where("similarity > 0")
+        .select("a", "b")
+        .checkpoint()
+    )
     for turn in count():
         members_now = buckets.join(shared, "doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
         # Each leader has its own dice, so that a large group is seen from many members close to its middle.
@@ -169,19 +232,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, shingle: int
             .join(checked, ["a", "b"], "left_anti")
             .checkpoint()
         )
-        found = (
-            pairs.join(texts.toDF("a", "text_a"), "a")
-            .join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_verify(shingle, similarity), "a long, b long, similarity double")
-            .where("similarity > 0")
-            .select("a", "b")
-            .checkpoint()
-        )
+        found = near_copies(pairs)
         if found.isEmpty():
             break
         links, checked = links.union(found), checked.union(pairs)
         roots = smallest_connected(links)
+    grouped = buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    mixed_buckets = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    left = grouped.join(mixed_buckets, "bucket", "left_semi").select("doc_id", "root").distinct()
+    pairs = pairs_across_groups(texts.join(left, "doc_id"), shingle, similarity).join(checked, ["a", "b"], "left_anti").checkpoint()
+    found = near_copies(pairs)
+    if not found.isEmpty():
+        roots = smallest_connected(links.union(found))
     groups = (
         members.join(roots.withColumnRenamed("node", "first"), "first", "left")
         .groupBy("doc_id").agg(F.min(F.coalesce("root", "first")).alias("group_id"), F.max("n_copies").alias("n_copies"))

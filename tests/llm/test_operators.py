@@ -120,6 +120,21 @@ def test_near_copies_form_groups_and_others_stay_alone(spark):
     assert got == {5: 3, 3: 3, 9: 3, 4: 4, 6: 6, 7: 7, 8: 8, None: None}
 
 
+def test_near_copies_are_found_among_texts_of_one_template(spark):
+    rng = random.Random(4)
+    template, rows = [f"t{k}" for k in range(340)], []
+    for k in range(600):
+        own = [f"o{k}x{j}" for j in range(60)]
+        rows.append((k, " ".join(template + own)))
+        if k < 60:  # A copy with two words of the template and half of its own words changed.
+            edited = template + own[:30] + [f"e{k}x{j}" for j in range(30)]
+            for place in rng.sample(range(340), 2):
+                edited[place] = f"e{k}y{place}"
+            rows.append((1000 + k, " ".join(edited)))
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {doc: doc % 1000 for doc, _ in rows}
+
+
 def test_packing_fills_bins_and_keeps_every_token(odd):
     rng = np.random.default_rng(0)
     lengths = np.concatenate([np.diff([0, *np.sort(rng.choice(np.arange(1, 1000), 4, replace=False)), 1000]) for _ in range(100)])
