@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import contamination, fingerprints, language, lines, near_duplicates, packing, passages, sharding, toxicity, warc
+from cohortlab.llm import contamination, fingerprints, language, lines, near_duplicates, packing, passages, phrases, quality, sharding, toxicity, warc
 from cohortlab.session import checkpoint_root
 from cohortlab.sources.tables import Tables
 
@@ -86,3 +86,16 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of exact and near copies of every document, named by its smallest doc_id."""
     return near_duplicates.near_duplicate_groups(Tables(spark, data_dir)["documents"], similarity=0.8)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two to four words of each language that belong together most, of those found 30 times or more."""
+    return phrases.collocations(Tables(spark, data_dir)["documents"], longest=4, support=30, top=2000)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; a quarter of them is held out of training."""
+    tables = Tables(spark, data_dir)
+    model = quality.train_quality_model(tables["documents"], tables["labels"].where(~language.held_out()))
+    scores = quality.score_quality(tables["documents"], model)
+    return scores.select("doc_id", language.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -32,11 +32,16 @@ FOLDED[ord("A") : ord("Z") + 1] = FOLDED[ord("a") : ord("z") + 1]
 
 
 class Words(NamedTuple):
-    """The words of the rows from `row` on; row k of them has the words first[k] to first[k + 1]."""
+    """The words of the rows from `row` on; row k of them has the words first[k] to first[k + 1].
+
+    Each word lies at begin to end in the column's bytes.
+    """
 
     row: int
     first: np.ndarray
     hashes: np.ndarray
+    begin: np.ndarray | None = None
+    end: np.ndarray | None = None
 
     def owners(self) -> np.ndarray:
         """For each word its row, counted from `row`."""
@@ -92,6 +97,6 @@ def words_of(texts: pa.Array, codes: np.ndarray, block_bytes: int = 1 << 20) ->
         after[starts] = inside[1:-1][starts]
         ends = bounds[1:][bounds[1:] > 0] - 1
         before[ends] = inside[1:-1][ends]
-        begin = np.flatnonzero(after)
-        yield Words(low, np.searchsorted(begin, bounds), Spans(values)(begin, np.flatnonzero(before) + 1))
+        begin, end = np.flatnonzero(after), np.flatnonzero(before) + 1
+        yield Words(low, np.searchsorted(begin, bounds), Spans(values)(begin, end), begin + offsets[low], end + offsets[low])
         low = high

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortlab.llm import contamination, fingerprints, language, lines, near_duplicates, packing, passages, sharding, toxicity, warc, words
+from cohortlab.llm import contamination, fingerprints, language, lines, near_duplicates, packing, passages, quality, sharding, toxicity, warc, words
 
 DOCS = "doc_id long, text string, line string"
 
@@ -218,3 +218,24 @@ def test_copies_of_a_long_text_leave_the_lexicon_whole(spark):
 def test_folding_and_exception_phrases():
     lexicon = toxicity.Lexicon({toxicity.folded("clown"): 2.0}, slope=5.0)
     assert lexicon.strength("what a C1ОWN") > 0 and lexicon.strength("a clown fish") == 0 == lexicon.strength("uncloWned")
+
+
+def test_quality_on_held_out_documents_and_odd_rows(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    model = quality.train_quality_model(docs, labels.where(~language.held_out()))
+    scores = quality.score_quality(docs, model).join(labels.where(language.held_out()), "doc_id")
+    assert scores.agg(F.avg(((F.col("score") >= 0.7) == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
+    odd = spark.createDataFrame([(1, None, 5.0), (2, "", 5.0), (None, "word " * 200_000, 5.0)], "doc_id long, text string, score double")
+    rows = quality.score_quality(odd, model).collect()
+    assert rows[0].score == rows[1].score and all(0 <= r.score <= 1 for r in rows)
+    untaught = quality.train_quality_model(odd, labels.limit(0))
+    assert [r.score for r in quality.score_quality(odd, untaught).collect()] == [0.5] * 3
+
+
+def test_additive_model_learns_a_pair_that_neither_number_shows():
+    features = np.random.default_rng(0).random((4000, 3))
+    labels = ((features[:, 0] > 0.5) ^ (features[:, 1] > 0.5)).astype(int)
+    model = quality.fit_additive_model(features, labels)
+    assert model.pairs[0] == (0, 1)
+    assert ((model.score(features) > 0.5) == labels).mean() > 0.97
