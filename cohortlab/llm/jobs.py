@@ -60,8 +60,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document; a quarter of them is held out of training."""
     tables = Tables(spark, data_dir)
     docs = tables["documents"]
-    labelled = docs.where(~language.held_out()).select("doc_id", "text").join(tables["labels"].select("doc_id", "toxic"), "doc_id")
-    scores = toxicity.score_toxicity(docs, toxicity.learn_lexicon(labelled))
+    scores = toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, tables["labels"].where(~language.held_out())))
     return scores.select("doc_id", language.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

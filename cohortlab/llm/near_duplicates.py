@@ -11,7 +11,8 @@ several groups, they are compared again through other leaders, until a turn join
 
 What leaders missed is then found exactly, also where a common template crowds the buckets: near copies differ in few
 shingles, so the rarest one that they share comes early in both documents when shingles are sorted from rare to
-frequent. All pairs of documents from different groups that meet in such a shingle are compared.
+frequent. All pairs of documents from different groups that meet in such a shingle are candidates, unless what they
+don't share shows beforehand: in the places of that shingle, or in a checksum of all shingles, one bit each.
 """
 
 from __future__ import annotations
@@ -125,12 +126,36 @@ def _listed(size: int):
     return run
 
 
+#: Longs of a document's marks.
+MARKS = 16
+
+
+def _marked(size: int):
+    """Marks of each document: bit k is set if an odd number of its shingles falls on k.
+
+    Two documents differ in at least as many shingles as their marks differ in bits.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = np.zeros((len(batch), 64 * MARKS), np.uint8)
+            for words in words_of(batch.column(1), FOLDED):
+                for row, (low, high) in enumerate(zip(words.first[:-1], words.first[1:], strict=True), words.row):
+                    if high > low:
+                        marks[row] = np.bincount((_shingles(words.hashes[low:high], size) % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
+            packed = np.packbits(marks, axis=1).view(np.int64)
+            yield pa.record_batch([batch.column(0), pa.array(list(packed), pa.list_(pa.int64()))], ["doc_id", "marks"])
+
+    return run
+
+
 def pairs_across_groups(texts: DataFrame, size: int, least: float) -> DataFrame:
     """All pairs (a, b) of documents with different roots that can be near copies; texts: doc_id, root, text.
 
     Shingles are sorted from rare to frequent. What stands before the first one that two documents share is in only
     one of them, and near copies have at most `band` of all their shingles apart. So the places of that shingle add up
-    to no more than that, and in one of the two it comes within that part of the document.
+    to no more than that, and in one of the two it comes within that part of the document. The shingles from there on
+    must also be enough for the share in either document.
     """
     band = (1 - least) / (1 + least)
     by_shingle, by_document = Window.partitionBy("shingle"), Window.partitionBy("doc_id")
@@ -147,12 +172,16 @@ def pairs_across_groups(texts: DataFrame, size: int, least: float) -> DataFrame:
     # Members of a shingle's largest group meet only the others, so that a large group is not paired with itself.
     largest = early.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
     early = early.join(largest.select("shingle", "largest"), "shingle").withColumn("large", F.col("root") == F.col("largest")).drop("largest")
+    early = early.join(texts.select("doc_id", "text").mapInArrow(_marked(size), "doc_id long, marks array<long>"), "doc_id")
     first = early.where(F.col("place") <= F.col("n") * band + 1e-6).withColumn("meets", F.explode(F.when(F.col("large"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
     x, y = first.alias("x"), early.alias("y")
     apart = (F.col("x.n") + F.col("y.n")) * band + 1e-6
+    left_over = lambda side: (F.col("x.n") + F.col("y.n") - apart) / 2 <= F.col(f"{side}.n") - F.col(f"{side}.place")
+    differ = sum(F.bit_count(F.col("x.marks")[k].bitwiseXOR(F.col("y.marks")[k])) for k in range(MARKS))
     return (
         x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.meets") == F.col("y.large")) & (F.col("x.root") != F.col("y.root"))
-               & (F.col("x.place") + F.col("y.place") <= apart) & (F.abs(F.col("x.n") - F.col("y.n")) <= apart))
+               & (F.col("x.place") + F.col("y.place") <= apart) & (F.abs(F.col("x.n") - F.col("y.n")) <= apart)
+               & left_over("x") & left_over("y") & (differ <= apart))
         .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )

@@ -70,6 +70,12 @@ class Lexicon:
                 total += weight
         return max(0.0, total) / math.log2(2 + text.count(" ") + text.count("\n"))
 
+    def surroundings(self, text: str | None) -> set[str]:
+        """Each word that an entry begins, once with the word before it and once with the word after it."""
+        words = folded(text or "").split()
+        hits = [k for k, word in enumerate(words) if any(word[:size] in self.weights for size in PREFIXES)]
+        return {" ".join(words[a : a + 2]) for k in hits for a in (k - 1, k) if 0 <= a < len(words) - 1}
+
     def score(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-max(-40.0, min(40.0, self.slope * self.strength(text) + self.offset))))
 
@@ -85,20 +91,34 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(entries, pa.string()), pa.array([toxic[e] for e in entries], pa.int64()), pa.array([other[e] for e in entries], pa.int64())], ["entry", "toxic", "other"])
 
 
-def learn_lexicon(labelled: DataFrame, least_documents: int = 5, least_weight: float = 3.0, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
-    """Learn entries, weights and calibration from text and toxic (0 or 1); rows with a null in either are left out.
+def _chosen_texts(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """text and toxic of about `sample` labelled documents, by a hash of the text; copies count once for each label.
+
+    Only ids, labels and hashes are shuffled. The documents chosen are few enough to be sent to every task.
+    """
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
+    content = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("content"))
+    texts = content.join(labels, "doc_id").groupBy("content", "toxic").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    share = sample / max(texts.count(), sample)
+    chosen = texts.where(F.pmod(F.xxhash64("content", F.lit(6)), F.lit(1_000_003)) < share * 1_000_003).select("doc_id", "toxic", "content")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("content")).select("text", "toxic")
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 50_000, least_documents: int = 5, least_weight: float = 3.0) -> Lexicon:
+    """Learn entries, exception phrases, weights and calibration from doc_id and text of docs, doc_id and toxic of labels.
 
-    An entry is the beginning of a word. Its weight is the log-odds of toxic against other texts that hold it. Copies
-    of a text count once for each label they have, so that a text in many rows weighs no more than any other.
+    About `sample` different labelled texts are read, all if there are fewer. An entry is the beginning of a word; its
+    weight is the log-odds of toxic against other texts that hold it. Copies of a text count once for each label they
+    have, so that a text in many rows weighs no more than any other. Rows with a null in any of these columns teach
+    nothing; without any toxic text the lexicon is empty.
     """
-    labelled = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    texts = labelled.withColumn("content", F.sha2(F.col("text").cast("binary"), 256)).dropDuplicates(["content", "toxic"]).select("text", "toxic")
+    checkpoint_root(docs.sparkSession)
+    texts = _chosen_texts(docs, labels, sample)
     counts = texts.mapInArrow(_prefixes, "entry string, toxic long, other long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    checkpoint_root(labelled.sparkSession)
     counts = counts.where((F.col("toxic") >= least_documents) | (F.col("entry") == "")).checkpoint()
     totals = counts.where("entry = ''").first()
     if totals is None or not totals["toxic"]:
-        return Lexicon({}, exceptions)
+        return Lexicon({})
     weight = F.log((F.col("toxic") + 0.5) / (totals["toxic"] + 1)) - F.log((F.col("other") + 0.5) / (totals["other"] + 1))
     found = counts.where(F.col("toxic") >= least_documents).withColumn("weight", weight).where((F.col("weight") >= least_weight) & (F.col("entry") != ""))
     # Of entries that stand for the same words, keep the longest; of a stem and its forms, the stem.
@@ -106,20 +126,31 @@ def learn_lexicon(labelled: DataFrame, least_documents: int = 5, least_weight: f
     stems = found.join(longer, "entry", "left").where(F.coalesce("longer", F.lit(0)) < 0.95 * F.col("toxic"))
     stems = {r["entry"]: r["weight"] for r in stems.select("entry", "weight").collect()}
     weights = {e: w for e, w in stems.items() if not any(stems.get(e[:k], -math.inf) > w - 1 for k in range(1, len(e)))}
-    lexicon = Lexicon(weights, exceptions)
-    _calibrate(lexicon, labelled)
+    lexicon = Lexicon(weights, (*EXCEPTIONS, *_harmless_phrases(texts, Lexicon(weights), least_documents)))
+    _calibrate(lexicon, texts)
     return lexicon
 
 
-def _calibrate(lexicon: Lexicon, labelled: DataFrame) -> None:
-    """Fit slope and offset to the counts of labels by strength, copies once, with a light penalty on the slope."""
-    labelled = labelled.withColumn("content", F.sha2(F.col("text").cast("binary"), 256))
+def _harmless_phrases(texts: DataFrame, lexicon: Lexicon, least_documents: int) -> list[str]:
+    """Pairs of words with an entry that at least so many harmless texts hold, and hardly any toxic one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(phrase, toxic) for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True) for phrase in lexicon.surroundings(text.as_py())]
+            yield pa.record_batch([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.int32())], ["phrase", "toxic"])
+
+    phrases = texts.mapInArrow(run, "phrase string, toxic int").groupBy("phrase").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    return [r["phrase"] for r in phrases.where((F.col("n") - F.col("toxic") >= least_documents) & (F.col("toxic") <= 0.02 * F.col("n"))).collect()]
+
+
+def _calibrate(lexicon: Lexicon, texts: DataFrame) -> None:
+    """Fit slope and offset to the counts of labels by strength, with a light penalty on the slope."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([pa.array([round(lexicon.strength(x.as_py()), 1) for x in batch.column(0)], pa.float64()), batch.column(1), batch.column(2)], ["strength", "toxic", "content"])
+            yield pa.record_batch([pa.array([round(lexicon.strength(x.as_py()), 1) for x in batch.column(0)], pa.float64()), batch.column(1)], ["strength", "toxic"])
 
-    seen = labelled.mapInArrow(run, "strength double, toxic int, content string").distinct().groupBy("strength").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas()
+    seen = texts.mapInArrow(run, "strength double, toxic int").groupBy("strength").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas()
     x = np.column_stack([seen["strength"], np.ones(len(seen))])
     line, penalty = np.zeros(2), np.diag([0.01, 0.001])
     for _ in range(50):

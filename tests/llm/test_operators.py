@@ -199,8 +199,7 @@ def test_language_and_toxicity_on_held_out_documents(spark, data_root):
     assert model.predict(None) == model.predict("12 !") == ("und", 0.0)
     found = language.predict_language(docs.where(language.held_out() & F.col("lang").isNotNull()), model, ("lang",))
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    lexicon = toxicity.learn_lexicon(labelled.where(~language.held_out()))
+    lexicon = toxicity.learn_lexicon(docs, labels.where(~language.held_out()))
     scores = toxicity.score_toxicity(docs, lexicon).join(labels.where(language.held_out()), "doc_id")
     assert scores.agg(F.avg(((F.col("score") >= 0.3) == (F.col("toxic") == 1)).cast("int"))).first()[0] > 0.9
 
@@ -210,11 +209,22 @@ def test_copies_of_a_long_text_leave_the_lexicon_whole(spark):
     letters = "bcdfghjklmnpqrstvwxz"
     long = " ".join(a + b + c + d for a in letters for b in letters for c in letters for d in "ae")
     rows = [(long, 1)] * 40 + [(f"you blorgface number {k}", 1) for k in range(10)] + [(f"a fine day number {k}", 0) for k in range(200)]
-    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    rows += [(None, 1), ("", 1)]
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     assert lexicon.strength("such a blorgface") > 0 == lexicon.strength(long[:400])
     assert lexicon.score("such a blorgface") > 0.5 > lexicon.score("a fine day")
 
 
+def test_harmless_phrases_with_an_entry_are_learnt(spark):
+    # Made-up labelled texts: an insult that is also the name of a valley.
+    rows = [(f"you clodhead {k}", 1) for k in range(60)] + [(f"in clodhead valley {k}", 0) for k in range(8)] + [(f"a fine day {k}", 0) for k in range(400)]
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert lexicon.score("what a clodhead") > 0.5 > lexicon.score("from clodhead valley")
+    assert toxicity.learn_lexicon(table.limit(0), table.select("doc_id", "toxic").limit(0)).weights == {}
+
+
 def test_folding_and_exception_phrases():
     lexicon = toxicity.Lexicon({toxicity.folded("clown"): 2.0}, slope=5.0)
     assert lexicon.strength("what a C1ОWN") > 0 and lexicon.strength("a clown fish") == 0 == lexicon.strength("uncloWned")
