@@ -33,7 +33,7 @@ def _plain(rows, longest, support, top, contained=80):
     return counts, ranked
 
 
-@pytest.mark.parametrize("parts", [1, 3, 9])
+@pytest.mark.parametrize("parts", [1, 3, 9])  # Shards have to hold 8, 3 or 1 of 8 occurrences.
 def test_phrases_match_plain_counting(spark, parts):
     rng = random.Random(parts)
     words = ["a", "the", "The", "ÉCOLE", "école", "new", "york", "city", "x-ray", "日本"]
@@ -41,8 +41,8 @@ def test_phrases_match_plain_counting(spark, parts):
     rows += [(None, "en"), ("", None), (" .. ", "de"), ("new york city " * 3000, "en"), ("new york city " * 40, "en"), ("new york city " * 40, "en")]
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "text string, lang string, n long, phrase long").repartition(parts)
     counts, ranked = _plain(rows, 4, 8, 25)
-    got = {(r.lang, r.phrase): r.n for r in frequent_phrases(docs, 4, 8).collect()}
-    assert got == {(lang, " ".join(p)): n for lang, f in counts.items() for p, n in f.items() if n >= 8 or not p}
+    for size, frame in enumerate(frequent_phrases(docs, 4, 8), 1):
+        assert sorted(r.n for r in frame.collect()) == sorted(n for f in counts.values() for p, n in f.items() if n >= 8 and len(p) == size)
     assert sorted(tuple(r) for r in collocations(docs, 4, 8, 25).collect()) == sorted(ranked)
 
 
