@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.jobs import sqlparts as Q
 from cohortlab.jobs.pipeline import CohortPipeline
 from cohortlab.operators import association as A
+from cohortlab.plans.prepare import PreparedTables
 
 #: Training persons' distinct events with days to outcome.
 EVENTS_WITH_OUTCOME_SQL = "WITH " + Q.OUTCOME_EVENTS + " SELECT * FROM outcome_events"
@@ -39,38 +40,38 @@ CONDITION_LIST_ID = 1
 
 def events_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label training persons' distinct events with days to outcome."""
-    return CohortPipeline(spark, data_dir).outcome_events
+    return PreparedTables(spark, data_dir).outcome_events
 
 
 def concept_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual information between holding each concept and the outcome."""
-    return A.concept_mutual_information(CohortPipeline(spark, data_dir).outcome_events)
+    return A.concept_mutual_information(PreparedTables(spark, data_dir).outcome_events)
 
 
 def cohort_having_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training persons holding every concept of the diagnosis + follow-up list."""
-    p = CohortPipeline(spark, data_dir)
-    lists = p.screening_lists.where(F.col("list_id") == HAVING_ALL_LIST_ID)
-    return A.persons_having_all(p.outcome_events, lists).select("person_id")
+    prepared = PreparedTables(spark, data_dir)
+    lists = prepared.pipeline.screening_lists.where(F.col("list_id") == HAVING_ALL_LIST_ID)
+    return A.persons_having_all(prepared.outcome_events, lists).select("person_id")
 
 
 def conditional_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual information inside the sub-cohort holding the narrow diagnosis."""
-    p = CohortPipeline(spark, data_dir)
-    lists = p.screening_lists.where(F.col("list_id") == CONDITION_LIST_ID)
-    cmi = A.conditional_mutual_information(p.outcome_events, lists)
-    return (cmi.join(A.concept_names(p.outcome_events), "concept_id", "inner")
+    prepared = PreparedTables(spark, data_dir)
+    lists = prepared.pipeline.screening_lists.where(F.col("list_id") == CONDITION_LIST_ID)
+    cmi = A.conditional_mutual_information(prepared.outcome_events, lists)
+    return (cmi.join(A.concept_names(prepared.outcome_events), "concept_id", "inner")
             .select("concept_id", "concept_name", "domain_id", "cmi"))
 
 
 def concept_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen training concepts by MI and five conditional scores."""
-    return CohortPipeline(spark, data_dir).screening
+    return PreparedTables(spark, data_dir).screening
 
 
 def top_concepts_by_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred concepts with the highest screening score."""
-    return A.top_concepts(CohortPipeline(spark, data_dir).screening, 100)
+    return A.top_concepts(PreparedTables(spark, data_dir).screening, 100)
 
 
 def concept_prevalence_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.jobs import sqlparts as Q
 from cohortlab.jobs.pipeline import CohortPipeline
 from cohortlab.operators import events as V
+from cohortlab.plans.prepare import PreparedTables
 
 #: The merged, de-duplicated, vocabulary-named event log.
 EVENTS_MERGE_SQL = "WITH " + Q.EVENTS + " SELECT * FROM events"
@@ -39,12 +40,12 @@ def labs_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_tag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each distinct person-concept-day event with every feature of its concept."""
-    return CohortPipeline(spark, data_dir).tagged
+    return PreparedTables(spark, data_dir).tagged_events
 
 
 def history_before_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged events dated more than seven days before the index date."""
-    tagged = CohortPipeline(spark, data_dir).tagged
+    tagged = PreparedTables(spark, data_dir).tagged_events
     return V.before_cutoff(tagged).select("person_id", "concept_id", "date", "covid_days", "feature_id")
 
 

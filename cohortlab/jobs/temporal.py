@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.jobs import sqlparts as Q
 from cohortlab.jobs.pipeline import CohortPipeline
 from cohortlab.operators import temporal as T
+from cohortlab.plans.prepare import PreparedTables
 
 _EVENT_STATS = """event_days AS (
   SELECT DISTINCT person_id, feature_id, date, covid_days FROM tagged WHERE feature_id IS NOT NULL),
@@ -61,7 +62,7 @@ LAB_WINDOW_DELTAS_SQL = ("WITH " + Q.LABS + ",\n" + _LAB_STATS + """ SELECT pers
 
 
 def _event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.event_window_features(CohortPipeline(spark, data_dir).tagged)
+    return T.event_window_features(PreparedTables(spark, data_dir).tagged_events)
 
 
 def temporal_phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.jobs.pipeline import CohortPipeline
+from cohortlab.operators.events import tag_event_features
 from cohortlab.plans.workspace import Workspace
 from cohortlab.sources.tables import CLINICAL_TABLES
 
@@ -42,18 +43,35 @@ class PreparedTables:
         return self.ws.table("aligned", lambda: self.pipeline.aligned)
 
     @property
-    def feature_map(self) -> DataFrame:
-        """The scored map. All scores read one written table of events with outcomes, not the raw records."""
+    def outcome_events(self) -> DataFrame:
+        """Training persons' events with days to outcome, written once for all scores."""
+        def build():
+            self.pipeline.aligned = self.aligned
+            return self.pipeline.outcome_events
+        return self.ws.table("outcome_events", build)
+
+    @property
+    def screening(self) -> DataFrame:
         def build():
             p = self.pipeline
-            p.aligned = self.aligned
-            p.outcome_events = self.ws.table("outcome_events", lambda: p.outcome_events)
+            p.outcome_events = self.outcome_events
             if self.fit_persons is not None:
                 p.outcome_events = p.outcome_events.join(self.fit_persons, "person_id", "left_semi")
-            p.screening = self.ws.table(f"screening{self.tag}", lambda: p.screening)
-            return p.scored_feature_map
+            return p.screening
+        return self.ws.table(f"screening{self.tag}", build)
+
+    @property
+    def feature_map(self) -> DataFrame:
+        def build():
+            self.pipeline.screening = self.screening
+            return self.pipeline.scored_feature_map
         return self.ws.table(f"feature_map{self.tag}", build)
 
+    @property
+    def tagged_events(self) -> DataFrame:
+        """The tagged events of all persons, in the cohort or not: one scan of the aligned log and of the map."""
+        return tag_event_features(self.aligned, self.feature_map)
+
     def profile(self, split: str) -> DataFrame:
         return self.ws.table(f"profile_{split}", lambda: self._split(self.pipeline.profile, split))
 
@@ -61,8 +79,6 @@ class PreparedTables:
         return self.ws.table(f"labs_{split}", lambda: self._split(self.pipeline.labs, split))
 
     def tagged(self, split: str) -> DataFrame:
-        from cohortlab.operators.events import tag_event_features
-
         def build():
             aligned = self._split(self.aligned, split)
             return tag_event_features(aligned, self.feature_map)
