@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.jobs import sqlparts as Q
 from cohortlab.jobs.pipeline import CohortPipeline
 from cohortlab.operators import concepts as C
+from cohortlab.plans.prepare import PreparedTables
 
 #: Bundle pins resolved to current code-set versions.
 BUNDLE_VERSION_RESOLVE_SQL = "WITH " + Q.BUNDLES + " SELECT * FROM bundles"
@@ -85,4 +86,6 @@ def custom_concept_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concept_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept -> feature dictionary for the concepts seen in training events."""
-    return CohortPipeline(spark, data_dir).feature_map
+    prepared = PreparedTables(spark, data_dir)
+    prepared.pipeline.screening = prepared.screening
+    return prepared.pipeline.feature_map

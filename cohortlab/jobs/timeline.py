@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.jobs import sqlparts as Q
@@ -11,7 +11,7 @@ from cohortlab.operators import matrix as X
 from cohortlab.operators import models as M
 from cohortlab.operators import temporal as T
 from cohortlab.operators import timeline as L
-from cohortlab.plans.prepare import SPLITS
+from cohortlab.plans.prepare import SPLITS, PreparedTables
 
 _ORDER = Q.TAGGED + ",\n" + Q.LABS + """,
 tl_rows AS (
@@ -46,29 +46,33 @@ FROM snaps s JOIN fd f ON f.person_id = s.person_id AND f.date <= s.snapshot_dat
 GROUP BY s.person_id, s.snapshot_date, f.feature_id"""
 
 
-def _pipeline_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cohortlab.jobs.pipeline import CohortPipeline
-    p = CohortPipeline(spark, data_dir)
-    return L.timeline_order(p.tagged, p.labs)
+def _ordered(prepared: PreparedTables) -> DataFrame:
+    return L.timeline_order(prepared.tagged_events, prepared.pipeline.labs)
 
 
 def timeline_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort person's tagged events and lab results in one numbered sequence."""
-    return _pipeline_order(spark, data_dir)
+    return _ordered(PreparedTables(spark, data_dir))
 
 
 def timeline_event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """About ten labs and twenty events per person from day -7 on, as knockout candidates."""
-    return L.sample_events(_pipeline_order(spark, data_dir))
+    return L.sample_events(_ordered(PreparedTables(spark, data_dir)))
 
 
 def timeline_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-window counts per feature as of each snapshot day."""
-    from cohortlab.jobs.pipeline import CohortPipeline
-    p = CohortPipeline(spark, data_dir)
-    snaps = L.snapshot_dates(L.timeline_order(p.tagged, p.labs))
-    return L.snapshot_features(p.tagged, snaps).select("person_id", "snapshot_date", "feature_id",
-                                                       *L.SNAPSHOT_COUNTS)
+    """Event-window counts per feature as of each snapshot day; the snapshots are written with the profiles to score."""
+    prepared = PreparedTables(spark, data_dir)
+    return L.snapshot_features(prepared.tagged_events, snapshot_profiles(prepared).select("person_id", "snapshot_date")).select(
+        "person_id", "snapshot_date", "feature_id", *L.SNAPSHOT_COUNTS)
+
+
+def snapshot_profiles(prepared: PreparedTables) -> DataFrame:
+    """Every snapshot of the cohort with its person's profile, written once."""
+    def build():
+        profiles = [prepared.profile(split) for split in SPLITS]
+        return L.snapshot_dates(_ordered(prepared)).join(profiles[0].unionByName(profiles[1]), "person_id")
+    return prepared.ws.table("snapshot_profiles", build)
 
 
 class Timelines:
@@ -78,22 +82,14 @@ class Timelines:
         self.cm = ConceptModel(spark, data_dir)
         self.prep = self.cm.prep
 
-    def _all(self, part) -> DataFrame:
-        frames = [part(s) for s in SPLITS]
-        return frames[0].unionByName(frames[1])
-
     def snapshot_matrix(self) -> DataFrame:
         def build():
-            tagged = self._all(self.prep.tagged)
-            labs = self._all(self.prep.labs)
-            profile = self._all(self.prep.profile)
-            snaps = L.snapshot_dates(L.timeline_order(tagged, labs))
-            feats = L.snapshot_features(tagged, snaps, with_weights=True).where(
-                F.col("feature_id").isin(self.cm.feature_ids))
+            snaps = snapshot_profiles(self.prep)
             keys = ["person_id", "snapshot_date"]
+            feats = L.snapshot_features(self.prep.tagged_events, snaps.select(*keys), with_weights=True).where(
+                F.col("feature_id").isin(self.cm.feature_ids))
             entries = T.long_entries(feats, keys, "feature_id", T.EVENT_STATS)
-            spine = snaps.join(profile, "person_id", "inner")
-            return T.widen(spine, entries, keys, X.event_columns(self.cm.feature_ids))
+            return T.widen(snaps, entries, keys, X.event_columns(self.cm.feature_ids))
         return self.cm.ws.table("snapshot_matrix", build)
 
     def scores(self) -> DataFrame:
@@ -110,6 +106,39 @@ class Timelines:
         return self.cm.ws.table("timeline_scores", build)
 
 
+    def sample(self) -> DataFrame:
+        return self.cm.ws.table("event_sample", lambda: L.sample_events(_ordered(self.prep)))
+
+    def knockouts(self) -> DataFrame:
+        return self.cm.ws.table("knockouts", lambda: L.knockouts(self.prep.tagged_events, self.prep.pipeline.labs, self.sample()))
+
+    def knockout_scores(self) -> DataFrame:
+        """Each sampled event with the final score of its person, and the same score of the history without it.
+
+        Only scenarios that change a column of a model are scored: their person's latest snapshot with the changed
+        columns put in its place. All others keep the final score.
+        """
+        def build():
+            keys = ("person_id", "seq")
+            last = Window.partitionBy("person_id").orderBy(F.desc("snapshot_date"))
+            final = (self.scores().withColumn("_r", F.row_number().over(last)).where("_r = 1")
+                     .select("person_id", "snapshot_date", F.col("covid_days").alias("_days"), F.col("blended").alias("final_score")))
+            matrix = self.snapshot_matrix()
+            entries = self.knockouts().where(F.col("name").isin(X.event_columns(self.cm.feature_ids)))
+            changed = entries.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("_new"))
+            rows = matrix.join(final, ["person_id", "snapshot_date"]).join(changed, "person_id")
+            names = set(X.event_columns(self.cm.feature_ids))
+            scenario = rows.selectExpr("seq", "_days", *[
+                f"coalesce(_new['{c}'], {T.quoted(c)}) AS {T.quoted(c)}" if c in names else T.quoted(c) for c in matrix.columns])
+            full, cut = (M.score(self.cm.model(cutoff), scenario, (*keys, "_days"), out=name).drop("prediction")
+                         for cutoff, name in ((False, "_full"), (True, "_cut")))
+            scored = full.join(cut.drop("_days"), list(keys)).select(*keys, L.blend_scores(F.col("_full"), F.col("_cut"), F.col("_days")).alias("_score"))
+            return (self.sample().join(final.select("person_id", "final_score"), "person_id").join(scored, list(keys), "left")
+                    .withColumn("knockout_score", F.coalesce("_score", "final_score"))
+                    .select(*L.ORDER_COLUMNS, "final_score", "knockout_score", (F.col("final_score") - F.col("knockout_score")).alias("impact")))
+        return self.cm.ws.table("knockout_scores", build)
+
+
 def timeline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot scored by the full and cutoff models, blended by days since index."""
     return Timelines(spark, data_dir).scores()
@@ -118,3 +147,21 @@ def timeline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeline_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily risk curve from day -7 to day 28 per cohort person with snapshots."""
     return L.daily_risk(Timelines(spark, data_dir).scores())
+
+
+def timeline_knockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature that changes when one sampled event or lab result is taken out of a person's history."""
+    return Timelines(spark, data_dir).knockouts()
+
+
+def timeline_knockouts_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final risk score of each sampled event's person with and without that event."""
+    return Timelines(spark, data_dir).knockout_scores()
+
+
+def timeline_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person, day and source, the events whose removal moves the final score most."""
+    t = Timelines(spark, data_dir)
+    concepts = t.prep.pipeline["concept"].select("concept_id", "concept_name", "domain_id")
+    named = t.knockout_scores().join(concepts, "concept_id", "left")
+    return L.event_impact(named, F.coalesce(F.col("domain_id") == "Visit", F.lit(False)))

@@ -87,11 +87,13 @@ def lab_window_features(labs: DataFrame, keys: list[str] | None = None, empty_va
         aggs.append(F.coalesce(F.avg(F.when(inside, F.col("value_as_number"))), F.lit(empty_value))
                     .alias(f"v_{name}"))
     stats = rows.groupBy(*keys, "measurement_concept_id").agg(*aggs)
-    deltas = {}
-    for (a, _, _), (b, _, _) in zip(LAB_WINDOWS, LAB_WINDOWS[1:]):
-        deltas[f"n_{a}_minus_{b}"] = F.col(f"n_{a}") - F.col(f"n_{b}")
-        deltas[f"v_{a}_minus_{b}"] = F.col(f"v_{a}") - F.col(f"v_{b}")
-    return stats.withColumns(deltas)
+    return stats.withColumns(lab_deltas())
+
+
+def lab_deltas() -> dict[str, Column]:
+    """Differences between adjacent lab windows, earlier minus later, by column name."""
+    return {f"{kind}_{a}_minus_{b}": F.col(f"{kind}_{a}") - F.col(f"{kind}_{b}")
+            for (a, _, _), (b, _, _) in zip(LAB_WINDOWS, LAB_WINDOWS[1:]) for kind in "nv"}
 
 
 def long_entries(stats: DataFrame, keys: list[str], id_col: str, columns: list[str]) -> DataFrame:
