@@ -37,6 +37,25 @@ def index_from_measurement(measurement: DataFrame, concept_set_members: DataFram
                  F.count_distinct("measurement_date").alias("n_positive_days")))
 
 
+def build_cohort(person: DataFrame, measurement: DataFrame, condition_occurrence: DataFrame, concept_set_members: DataFrame,
+                 weeks: int = 4) -> DataFrame:
+    """The labelled cohort: persons with a positive test, its first date, and the days from there to the outcome codes.
+
+    A person may have outcome codes both within ``weeks`` weeks of the index date, or before it, and after them.
+    """
+    known = lambda c: F.col(c) != F.lit("1900-01-01").cast("date")
+    tests = positive_tests(measurement, concept_set_members).where(known("measurement_date"))
+    index = tests.groupBy("person_id").agg(F.min("measurement_date").alias("covid_index"))
+    codes = C.set_concepts(concept_set_members, [C.POST_INFECTION_SET]).withColumnRenamed("concept_id", "condition_concept_id")
+    outcomes = (condition_occurrence.join(codes, "condition_concept_id", "left_semi").where(known("condition_start_date"))
+                .groupBy("person_id").agg(F.min("condition_start_date").alias("_first"), F.max("condition_start_date").alias("_last")))
+    first, last = F.datediff("_first", "covid_index"), F.datediff("_last", "covid_index")
+    flag = lambda c: F.coalesce(c.cast("int"), F.lit(0))
+    return (index.join(person.select("person_id"), "person_id", "left_semi").join(outcomes, "person_id", "left")
+            .select("person_id", "covid_index", flag(last > 7 * weeks).alias("pasc_code_after_four_weeks"),
+                    flag(first <= 7 * weeks).alias("pasc_code_prior_four_weeks"), first.alias("time_to_pasc")))
+
+
 def index_from_diagnosis(events: DataFrame, concept_set_members: DataFrame,
                          definitions: dict[str, str] | None = None) -> DataFrame:
     """Earliest dated diagnosis per person and definition (``narrow`` / ``broad``)."""

@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same
 
-MODULES = ["curation", "eventlog", "association", "episodes", "doses", "profile", "temporal", "modeling", "timeline", "streaming"]
+MODULES = ["curation", "eventlog", "association", "episodes", "doses", "profile", "temporal", "modeling", "timeline", "streaming", "review"]
 
 
 def _cases():
