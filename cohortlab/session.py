@@ -7,6 +7,7 @@ the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 
@@ -54,6 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints that no live DataFrame needs.
+
+    It does so when the JVM collects their plans, which a driver with memory to spare may put off for half an hour. Long
+    iterations call this after each round, so that disks hold a few rounds and not all of them.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def work_folder(spark: SparkSession, *parts: str) -> str:
     """Folder for a job's written tables, below the checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "cohortlab", *parts)
