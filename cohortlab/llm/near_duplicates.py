@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.words import BASES, FOLDED, Spans, mixed, words_of
-from cohortlab.session import checkpoint_root
+from cohortlab.session import checkpoint_root, release_shuffles
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -204,6 +204,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("root"))
         edges = edges.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("x")).select("x.*").where("a <> b").distinct().checkpoint()
         before, now = now, state(edges)
+        release_shuffles(links.sparkSession)
     return edges.toDF("node", "root")
 
 
@@ -266,9 +267,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, shingle: int
             break
         links, checked = links.union(found), checked.union(pairs)
         roots = smallest_connected(links)
+        release_shuffles(docs.sparkSession)
     grouped = buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     mixed_buckets = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     left = grouped.join(mixed_buckets, "bucket", "left_semi").select("doc_id", "root").distinct()
+    release_shuffles(docs.sparkSession)
     pairs = pairs_across_groups(texts.join(left, "doc_id"), shingle, similarity).join(checked, ["a", "b"], "left_anti").checkpoint()
     found = near_copies(pairs)
     if not found.isEmpty():
