@@ -28,8 +28,9 @@ CERTAIN = 0.5
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that fit no known language better than the rest together."""
-    found = language.predict_language(docs, language.train_language_model(docs), tuple(docs.columns))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= CERTAIN)).select(docs.columns)
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
+    found = language.predict_language(whole, language.train_language_model(docs), ("document",))
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= CERTAIN)).select("document.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +38,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     So a text with many copies stays whole in one of them. The copies that this empties go.
     """
-    others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    kept = lines.remove_shared_lines(docs, min_documents=10, keep_first=True, carried=others)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    whole = docs.select("doc_id", "text", F.struct(*others).alias("document"))
+    kept = lines.remove_shared_lines(whole, min_documents=10, keep_first=True, carried=("document",))
     kept = kept.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(lines.BLANK)) != ""))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return kept.select("document.*", "text", F.length("text").cast("long").alias("n_chars")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
