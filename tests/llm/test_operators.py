@@ -76,6 +76,16 @@ def test_a_text_with_many_copies_stays_once(spark):
     assert got == {5: ("\nanother line", 13)}
 
 
+def test_stages_keep_columns_whose_names_they_use_themselves(spark):
+    words = {"en": "the cat sat on the mat and slept ", "de": "der hund lief durch den wald und schlief "}
+    rows = [(k, words[lang] * (3 + k % 7), lang, 10, 0.5, 7, "x") for k, lang in enumerate(["en", "de"] * 40)] + [(99, None, "en", 0, 0.5, 7, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, score double, n_dropped int, lang_pred string")
+    told = corpus_pipeline.identify_language(spark, docs, "")
+    assert told.columns == docs.columns and told.count() == 80
+    left = corpus_pipeline.drop_shared_lines(spark, docs.where("doc_id < 6 or doc_id = 99"), "")
+    assert left.columns == docs.columns and {(r.score, r.n_dropped, r.lang_pred) for r in left.collect()} == {(0.5, 7, "x")}
+
+
 def test_benchmark_windows_match_plain_search(spark, odd):
     source = [r.text for r in odd.where("doc_id in (1, 3, 5)").orderBy("doc_id").collect()]
     items = [(1, " ".join(source[0].split()[5:30]).upper()), (2, "s1, s2. S3"), (3, None), (4, "..."), (None, " ".join(source[2].split()[:12]))]
