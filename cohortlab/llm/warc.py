@@ -45,7 +45,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
     """Write a record per page into archives below `folder`, and return path, records and bytes of each.
 
     pages: page_id, url, html; other columns are ignored. A null html is an empty payload, a null url gives the record's
-    own id as target. Among pages with equal payloads of at least `least_bytes`, the one with the largest page_id
+    own id as target. An empty table gives a folder without records. Among pages with equal payloads of at least `least_bytes`, the one with the largest page_id
     is the response and the others revisit it. `folder` must be open to all executors. A task writes to a name of its
     own and renames at the end, so a repeated task leaves one whole file.
     """
@@ -54,6 +54,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
     pages = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     latest = pages.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("latest"))
     records = pages.join(latest, "digest", "left").select("page_id", "url", "payload", "digest", F.when(F.col("page_id") < F.col("latest"), F.col("latest")).alias("refers_to"))
+    # An empty table may run no task at all, and its folder must be there to be read.
+    storage, place = fs.FileSystem.from_uri(folder)
+    storage.create_dir(place, recursive=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)

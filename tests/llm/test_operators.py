@@ -184,6 +184,12 @@ def test_archives_round_trip_over_any_split(spark, tmp_path):
             assert record.refers_to == ("urn:page:6" if page in (1, 2) else None)
 
 
+def test_archives_of_an_empty_table_hold_no_records(spark, tmp_path):
+    folder = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
+    assert warc.read_archives(spark, folder).collect() == []
+
+
 def test_common_extensions_and_likeness():
     a, b = "x" * 40 + "middle" + "y" * 54, "zz" + "x" * 40 + "Middle"
     one, two = (fingerprints.PrefixHashes(fingerprints.characters(t)) for t in (a, b))
