@@ -1,5 +1,7 @@
 """Widening, fitting and cross-validation on a small made-up table whose label follows one column."""
 
+from pyspark.sql import functions as F
+
 from cohortlab.operators import models as M
 from cohortlab.operators.temporal import pack_blocks, statistic_blocks, widen
 
@@ -36,3 +38,13 @@ def test_blocks_stand_in_their_order_and_gaps_are_zeros(spark):
     blocks = statistic_blocks(stats, ["person_id"], "id", {"both": ["x", "y"], "last": ["y"]})
     packed = pack_blocks(spine, blocks, ["person_id"], [("both", [9, 8, 7], 2), ("last", [9], 1), ("none", [], 3)])
     assert {r.person_id: r.numbers for r in packed.collect()} == {"a": [3, 4, 0, 0, 1, 0, 4], "b": [0] * 7}
+
+
+def test_training_rows_are_computed_in_their_own_partitions(spark):
+    rows = spark.range(0, 400, 1, 16).selectExpr("string(id) AS person_id", "double(id % 7) AS a", "int(id % 2) AS pasc")
+    rows = rows.withColumn("part", F.spark_partition_id().cast("double"))
+    _, merged, held, _ = M._assembled(rows, ["a", "part"], "pasc", M.ModelSpec())
+    assert merged.rdd.getNumPartitions() == 1 and held.storageLevel.useMemory
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    held.unpersist()
+    assert plan.index("Coalesce") < plan.index("InMemoryTableScan")
