@@ -2,6 +2,7 @@
 
 import datetime
 
+from cohortlab.operators import models as M
 from cohortlab.operators import timeline as L
 
 
@@ -26,3 +27,14 @@ def test_snapshot_rows_are_not_shuffled(spark):
     plan = L.snapshot_features(*_history(spark)[:2])._jdf.queryExecution().executedPlan().toString()
     above = plan[:plan.index("Generate explode")]
     assert "Exchange" not in above and "Sort" not in above and "Window" not in above
+
+
+def test_two_models_score_a_table_in_one_pass(spark):
+    rows = [(f"p{k}", float(k % 2), float(k % 7), k % 2) for k in range(60)]
+    matrix = spark.createDataFrame(rows, "person_id string, a double, b double, pasc int")
+    models = {"one": M.fit_classifier(matrix, ["a", "b"]), "two": M.fit_classifier(matrix, ["b"])}
+    both = M.score_by_all(models, matrix.drop("a"), ("person_id",))
+    assert both.columns == ["person_id", "one", "two"] and both._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
+    for name, model in models.items():
+        alone = {r.person_id: r.probability for r in M.score(model, matrix.drop("a")).collect()}
+        assert {r.person_id: r[name] for r in both.collect()} == alone
