@@ -15,6 +15,11 @@ def test_fits_score_every_person_and_find_the_telling_column(spark):
     cv = M.cross_validate(matrix, ["tells", "noise"], folds, k=3)
     assert sorted(r.person_id for r in cv.predictions.collect()) == sorted(r[0] for r in rows[:-1])
     assert M.feature_importance(cv).orderBy("rank").first().feature == "tells"
+    plan = cv.predictions._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan  # one pass over the matrix, not one per fold
+    own = {r.person_id: r.fold for r in folds.collect()}
+    by_model = [{r.person_id: r.probability for r in M.score(model, matrix).collect()} for model in cv.models]
+    assert all(r.oof_score == by_model[own[r.person_id]][r.person_id] for r in cv.predictions.collect())
 
 
 def test_entries_become_columns_and_gaps_are_filled(spark):
