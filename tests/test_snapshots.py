@@ -2,8 +2,10 @@
 
 import datetime
 
+from cohortlab.functions.joins import dealt_by_person
 from cohortlab.operators import models as M
 from cohortlab.operators import timeline as L
+from cohortlab.operators.temporal import EVENT_STATS
 
 
 def _history(spark):
@@ -38,3 +40,36 @@ def test_two_models_score_a_table_in_one_pass(spark):
     for name, model in models.items():
         alone = {r.person_id: r.probability for r in M.score(model, matrix.drop("a")).collect()}
         assert {r.person_id: r[name] for r in both.collect()} == alone
+
+
+def test_snapshot_numbers_meet_histories_by_person_alone(spark):
+    tagged, taken, day = _history(spark)
+    ids = ["x2", "x1"]
+    rows = L.snapshot_numbers(dealt_by_person(tagged, 1), taken, ids)
+    width = len(EVENT_STATS)
+    found = {(r.person_id, ids[k], r.snapshot_date): tuple(r.numbers[k * width:(k + 1) * width]) for r in rows.collect() for k in range(2)}
+    one_by_one = {(r.person_id, r.feature_id, r.snapshot_date): tuple(float(r[c]) for c in EVENT_STATS)
+                  for r in L.snapshot_features(tagged, taken, with_weights=True).collect()}
+    assert len(found) == 12 and found == {key: one_by_one.get(key, (0.0,) * width) for key in found}
+    moved = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert moved and not any("snapshot_date" in line for line in moved)
+
+
+def test_snapshot_days_are_distinct_and_the_latest_is_marked(spark):
+    day = lambda n: datetime.date(2021, 1, 1) + datetime.timedelta(n)
+    rows = [("p", -30), ("p", -9), ("p", -9), ("p", -7), ("p", 4), ("p", 4), ("q", -8), ("q", -20), ("r", 0)]
+    days = spark.createDataFrame([(p, day(n), n) for p, n in rows] + [("s", day(0), None)], "person_id string, date date, covid_days int")
+    found = sorted((r.person_id, r.snapshot_date, r.snapshot_days, r.is_latest) for r in L.with_latest(L.snapshot_dates(days)).collect())
+    assert found == [("p", day(-9), -9, False), ("p", day(-7), -7, False), ("p", day(4), 4, True), ("q", day(-8), -8, True), ("r", day(0), 0, True)]
+
+
+def test_sampling_numbers_each_history_where_it_lies(spark):
+    tagged, _, day = _history(spark)
+    tagged = tagged.selectExpr("*", "1L AS concept_id", "date_sub(date, covid_days) AS covid_index")
+    labs = spark.createDataFrame([("m1", "p", day(0), 5, day(0)), ("m2", "q", day(1), 5, day(0))],
+                                 "measurement_id string, person_id string, measurement_date date, measurement_concept_id long, covid_index date")
+    order = L.timeline_order(dealt_by_person(tagged, 1), dealt_by_person(labs, 1))
+    sample = L.sample_events(order)
+    assert sample._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2
+    assert sorted((r.person_id, r.seq, r.source) for r in sample.collect()) == [
+        ("p", 2, "event"), ("p", 3, "lab"), ("p", 4, "event"), ("p", 5, "event"), ("q", 1, "event"), ("q", 2, "lab")]
