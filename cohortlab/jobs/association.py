@@ -52,7 +52,7 @@ def cohort_having_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training persons holding every concept of the diagnosis + follow-up list."""
     prepared = PreparedTables(spark, data_dir)
     lists = prepared.pipeline.screening_lists.where(F.col("list_id") == HAVING_ALL_LIST_ID)
-    return A.persons_having_all(prepared.outcome_events, lists).select("person_id")
+    return A.persons_having_all(A.held_concepts(prepared.outcome_events), lists).select("person_id")
 
 
 def conditional_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
